@@ -73,13 +73,13 @@ def lookup_key(df: DataFrame, dim: DataFrame, on: Sequence[str], sk: str, missin
 def lookup_version(df: DataFrame, dim: DataFrame, key: str, as_of: Column, sk: str,
                    start: str = "scd_start_date", end: str = "scd_end_date",
                    carry: Sequence[str] = (), missing: int | None = -1) -> DataFrame:
-    """Pick the Type 2 version of ``key`` valid at ``as_of``: ``start <= day < end`` (NULL end open).
+    """Pick the Type 2 version of ``key`` valid on the day of ``as_of``: ``start <= day < end``.
 
-    The join keeps the equality on ``key`` so it is a hash or sort-merge join,
-    never a nested loop; a miss keeps its row with ``sk = missing``.
+    A NULL end is open.  The join keeps the equality on ``key`` so it is a hash
+    or sort-merge join (with AQE skew splitting), never a nested loop.  A miss
+    keeps its row with ``sk = missing``; ``carry`` copies version columns.
     """
-    day = F.to_date(as_of)
-    left = df.withColumn("_as_of_day", day)
+    left = df.withColumn("_as_of_day", F.to_date(as_of))
     d = dim.select(F.col(key).alias("_v_key"), F.col(sk).alias("_v_sk"),
                    F.col(start).alias("_v_start"), F.col(end).alias("_v_end"),
                    *[F.col(c).alias(f"_v_{c}") for c in carry])
@@ -90,4 +90,4 @@ def lookup_version(df: DataFrame, dim: DataFrame, key: str, as_of: Column, sk: s
     out = out.withColumn(sk, skv.cast("bigint"))
     for c in carry:
         out = out.withColumn(c, F.col(f"_v_{c}"))
-    return out.drop("_as_of_day", "_v_key", "_v_sk", "_v_end", *[f"_v_{c}" for c in carry]).withColumnRenamed("_v_start", f"{sk}_start")
+    return out.drop("_as_of_day", "_v_key", "_v_sk", "_v_start", "_v_end", *[f"_v_{c}" for c in carry])
