@@ -151,3 +151,57 @@ def reconcile(order_lines: DataFrame, fact: DataFrame) -> DataFrame:
 def reconcile_fact_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _built(spark, tables_dir)
     return reconcile(load_extract(spark, tables_dir), fx.read_fact(spark, paths["fact_order_item"]))
+
+
+# The fact after the completion update, stated over the extract and the feed.
+APPLY_COMPLETION_FEED_SQL = """
+WITH l AS (SELECT order_item_id, strptime(order_date, '%m/%d/%Y %H:%M') AS accm_txn_create_time
+           FROM (SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY src_row) AS rn FROM order_lines)
+           WHERE rn = 1),
+f AS (SELECT order_item_id, max(accm_txn_complete_time) AS accm_txn_complete_time FROM completions
+      WHERE accm_txn_complete_time IS NOT NULL GROUP BY 1)
+SELECT l.order_item_id, l.accm_txn_create_time, f.accm_txn_complete_time,
+       date_sub('hour', l.accm_txn_create_time, f.accm_txn_complete_time) AS txn_process_time_hours
+FROM l LEFT JOIN f USING (order_item_id)
+"""
+
+BUILD_SHIPMENT_JUNK_DIMENSION_SQL = """
+SELECT row_number() OVER (ORDER BY shipping_mode NULLS FIRST, delivery_status NULLS FIRST) AS shipment_sk,
+       shipping_mode, delivery_status,
+       CAST(CASE WHEN delivery_status IS NULL THEN NULL WHEN delivery_status = 'Late delivery' THEN 1 ELSE 0 END
+            AS SMALLINT) AS late_delivery_risk
+FROM (SELECT DISTINCT shipping_mode, delivery_status FROM order_lines)
+"""
+
+
+def assign_dense_customer_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys 1..n over distinct customer ids in ascending order, computed per range partition."""
+    from starloom.operators.keys import assign_dense_keys
+    ids = load_extract(spark, tables_dir).select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    return assign_dense_keys(ids, ["customer_id"], key="customer_key").select("customer_id", "customer_key")
+
+
+def late_arriving_lines(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Lines whose order day is more than ``days`` before the latest order day seen earlier in the file."""
+    from starloom.operators.ordered import previous_max
+    lines = load_extract(spark, tables_dir).select("src_row", "order_item_id", "order_date")
+    lines = lines.withColumn("order_day", F.to_date(parse_export_time(F.col("order_date"))))
+    marked = previous_max(lines, "src_row", "order_day", "high_water_day")
+    late = marked.withColumn("days_late", F.datediff("high_water_day", "order_day"))
+    return late.where(F.col("days_late") > days).select("src_row", "order_item_id", "order_day", "high_water_day",
+                                                        F.col("days_late").cast("int"))
+
+
+ASSIGN_DENSE_CUSTOMER_KEYS_SQL = """
+SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS customer_key
+FROM (SELECT DISTINCT customer_id FROM order_lines WHERE customer_id IS NOT NULL)
+"""
+
+LATE_ARRIVING_LINES_SQL = """
+WITH d AS (SELECT src_row, order_item_id, CAST(strptime(order_date, '%m/%d/%Y %H:%M') AS DATE) AS order_day
+           FROM order_lines),
+h AS (SELECT *, max(order_day) OVER (ORDER BY src_row ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS high_water_day FROM d)
+SELECT src_row, order_item_id, order_day, high_water_day, CAST(high_water_day - order_day AS INTEGER) AS days_late
+FROM h WHERE high_water_day - order_day > 30
+"""
