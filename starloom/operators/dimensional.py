@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import late_flag
 from starloom.operators.keys import assign_dense_keys, max_key
+from starloom.session import guard_union_partitioning
 
 START = "scd_start_date"
 END = "scd_end_date"
@@ -50,6 +51,7 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: Seq
     dimension opens its first version at ``first_start``.  Keys absent from
     the batch keep their rows untouched.
     """
+    guard_union_partitioning(dim.sparkSession)
     data_cols = list(tracked) + list(overwrite)
     ev_dim = dim.select(key, F.col(sk).alias("_sk"), F.col(START).alias("_date"), *data_cols, *carry,
                         F.lit(0).alias("_src"))
@@ -105,6 +107,7 @@ def append_members(dim: DataFrame, incoming: DataFrame, columns: Sequence[str],
     new members get keys above the largest existing one.  Matching treats
     NULL as equal to NULL.
     """
+    guard_union_partitioning(dim.sparkSession)
     cand = incoming.select(*columns).distinct()
     existing = dim.select(sk, *columns)
     new = cand.join(existing, [cand[c].eqNullSafe(existing[c]) for c in columns], "left_anti")

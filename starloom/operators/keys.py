@@ -1,8 +1,8 @@
 """Dense surrogate keys without a single-task global ``row_number``.
 
-Rows are range-partitioned on the ordering columns and the result is
-checkpointed, because range boundaries are sampled and would move if the
-plan were recomputed.  Each partition's row count (one small row per
+Rows are range-partitioned on the ordering columns and written to the
+shared checkpoint folder with their partition id and position, because range
+boundaries are sampled and would move if the plan were recomputed.  Each partition's row count (one small row per
 partition) gives its offset, and a key is the offset plus the row's position
 inside its sorted partition.
 """
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.session import checkpoint_root
+from starloom.session import materialize
 
 
 def _partition_count(df: DataFrame, wanted: int | None) -> int:
@@ -33,13 +33,12 @@ def assign_dense_keys(df: DataFrame, order_by: Sequence[str | Column], key: str
     range partitions; only one count per partition reaches the driver.
     """
     spark: SparkSession = df.sparkSession
-    checkpoint_root(spark)
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     n = _partition_count(df, partitions)
     ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, "dense-keys")
     # Position inside the partition: monotonically_increasing_id is (pid << 33) + index.
     ranged = ranged.withColumn("_idx", F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
     counts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))

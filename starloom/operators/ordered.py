@@ -1,7 +1,8 @@
 """Running computations in file order without a single-task window.
 
-Rows are range-partitioned on the order column and checkpointed (range
-bounds are sampled, so they must not move between stages).  Each partition
+Rows are range-partitioned on the order column and written to the shared
+checkpoint folder with their partition id (range bounds are sampled, so
+they must not move between stages).  Each partition
 contributes one summary row; the prefix over earlier partitions is a small
 table joined back by partition id, and the running value inside a
 partition is a window over that partition alone.
@@ -12,15 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import checkpoint_root
+from starloom.session import materialize
 
 
 def previous_max(df: DataFrame, order: str, value: str, out: str, partitions: int | None = None) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows with a smaller ``order`` (NULL for the first)."""
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n, order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = materialize(df.repartitionByRange(n, order).withColumn("_pid", F.spark_partition_id()), "ordered")
     per = ranged.groupBy("_pid").agg(F.max(value).alias("_pmax"))
     w_p = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: the window over them is tiny.

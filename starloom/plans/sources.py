@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import conform as cf
 from starloom.operators.entities import order_items
-from starloom.session import scratch_dir
+from starloom.session import materialize, scratch_dir
 from starloom.sources import delimited as dl
 from starloom.sources.tables import load_extract, load_table
 from starloom.sources.workbook import write_workbooks
@@ -42,7 +42,7 @@ def export_order_item_workbooks(spark: SparkSession, tables_dir: str) -> DataFra
     items = order_items(load_extract(spark, tables_dir))
     manifest = write_workbooks(items, scratch_dir(spark, "order-item-workbooks"), ORDER_ITEMS_SHEET,
                                prefix="order_items")
-    return manifest.checkpoint(eager=True)
+    return materialize(manifest, "workbook-manifest")
 
 
 _SPLIT = "string_split(regexp_replace(line_text, '\\r$', ''), '|')"

@@ -17,6 +17,7 @@ LOCAL_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.driver.memory": "16g",
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
@@ -65,3 +66,26 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def materialize(df, name: str):
+    """Write ``df`` to a new table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes nothing before this
+    point) and fixes values that would otherwise change on recomputation,
+    such as sampled range bounds or partition ids.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def guard_union_partitioning(spark: SparkSession) -> None:
+    """Stop unions from reporting their children's hash partitioning.
+
+    With adaptive execution, Spark 4.1 can otherwise plan a join that zips a
+    union with a coalesced side of a different partition count and fail.
+    Turning the report off only costs an extra exchange after such unions.
+    """
+    if spark.conf.get("spark.sql.unionOutputPartitioning", "true") != "false":
+        spark.conf.set("spark.sql.unionOutputPartitioning", "false")

@@ -29,12 +29,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf_dir():
+    return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def mid_dir():
     return os.path.join(data_root(), "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(data_root(), "sf0.001")
+def odd_dir():
+    return os.path.join(data_root(), "odd")
 
 
 @pytest.fixture(scope="session")
