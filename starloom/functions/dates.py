@@ -26,21 +26,20 @@ def _field(text: Column, pattern: str, i: int) -> Column:
 
 
 def try_parse_export_time(text: Column) -> Column:
-    """Lenient ``M/d/yyyy H:mm`` parse to ``timestamp_ntz``; unreadable gives NULL."""
-    ok = text.rlike(EXPORT_TIME)
-    ts = F.try_make_timestamp_ntz(
-        _field(text, EXPORT_TIME, 3), _field(text, EXPORT_TIME, 1),
-        _field(text, EXPORT_TIME, 2), _field(text, EXPORT_TIME, 4),
-        _field(text, EXPORT_TIME, 5), F.lit(0))
-    return F.when(ok, ts)
+    """Lenient ``M/d/yyyy H:mm`` parse to ``timestamp_ntz``; unreadable gives NULL.
+
+    One pattern test validates the layout; one split yields the five fields.
+    """
+    f = F.split(text, "[/ :]")
+    ts = F.try_make_timestamp_ntz(f[2].try_cast("int"), f[0].try_cast("int"), f[1].try_cast("int"),
+                                  f[3].try_cast("int"), f[4].try_cast("int"), F.lit(0))
+    return F.when(text.rlike(EXPORT_TIME), ts)
 
 
 def parse_export_time(text: Column, what: str = "order_date") -> Column:
     """Strict ``M/d/yyyy H:mm`` parse: any unreadable value, NULL too, fails the job."""
-    ts = try_parse_export_time(text)
-    return F.when(ts.isNotNull(), ts).otherwise(
-        F.raise_error(F.concat(F.lit(f"unreadable {what}: "), F.coalesce(text, F.lit("NULL"))))
-    ).cast("timestamp_ntz")
+    fail = F.raise_error(F.concat(F.lit(f"unreadable {what}: "), F.coalesce(text, F.lit("NULL"))))
+    return F.coalesce(try_parse_export_time(text), fail.cast("timestamp_ntz"))
 
 
 def format_by_year(ts: Column) -> Column:

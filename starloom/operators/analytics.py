@@ -106,13 +106,18 @@ def customer_purchase_summary(order_lines: DataFrame) -> DataFrame:
 
 
 def customer_reorder_gaps(order_lines: DataFrame) -> DataFrame:
-    o = with_order_time(first_orders(order_lines, ["customer_id", "order_date"]))
-    w = Window.partitionBy("customer_id").orderBy("order_time", "order_id")
-    o = (o.withColumn("previous_order_id", F.lag("order_id").over(w))
-         .withColumn("_prev_time", F.lag("order_time").over(w)))
+    """Gaps between consecutive orders per customer, ordered by time then order id.
+
+    The predecessor comes from a range-partitioned scan in (customer, time,
+    order) order, so the shared walk-in account is split over many tasks.
+    """
+    from starloom.operators.ordered import previous_in_group
+    o = with_order_time(first_orders(order_lines, ["customer_id", "order_date"])).select(
+        "customer_id", "order_id", "order_time")
+    o = previous_in_group(o, "customer_id", ["order_time", "order_id"], ["order_id", "order_time"])
     return o.where(F.col("previous_order_id").isNotNull()).select(
         "customer_id", "order_id", "previous_order_id",
-        elapsed_hours(F.col("_prev_time"), F.col("order_time")).alias("gap_hours"))
+        elapsed_hours(F.col("previous_order_time"), F.col("order_time")).alias("gap_hours"))
 
 
 def cancellation_share_by_region(order_lines: DataFrame, names: DataFrame) -> DataFrame:

@@ -36,21 +36,21 @@ def assign_dense_keys(df: DataFrame, order_by: Sequence[str | Column], key: str
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     n = _partition_count(df, partitions)
     ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
+              .withColumn("_dk_pid", F.spark_partition_id())
+              .withColumn("_dk_mid", F.monotonically_increasing_id()))
     ranged = materialize(ranged, "dense-keys")
     # Position inside the partition: monotonically_increasing_id is (pid << 33) + index.
-    ranged = ranged.withColumn("_idx", F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    counts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
-    rows = sorted((r["_pid"], r["_n"]) for r in counts.collect())
+    ranged = ranged.withColumn("_dk_idx", F.col("_dk_mid") - F.shiftleft(F.col("_dk_pid").cast("bigint"), 33))
+    counts = ranged.groupBy("_dk_pid").agg(F.count("*").alias("_dk_n"))
+    rows = sorted((r["_dk_pid"], r["_dk_n"]) for r in counts.collect())
     offsets, acc = [], start
     for pid, cnt in rows:
         offsets.append((pid, acc))
         acc += cnt
-    off = spark.createDataFrame(offsets or [(0, start)], "_pid int, _offset long")
-    out = ranged.join(F.broadcast(off), "_pid")
-    return out.withColumn(key, (F.col("_offset") + F.col("_idx")).cast("bigint")).drop("_pid", "_pos", "_idx",
-                                                                                            "_offset")
+    off = spark.createDataFrame(offsets or [(0, start)], "_dk_pid int, _dk_off long")
+    out = ranged.join(F.broadcast(off), "_dk_pid")
+    out = out.withColumn(key, (F.col("_dk_off") + F.col("_dk_idx")).cast("bigint"))
+    return out.drop("_dk_pid", "_dk_mid", "_dk_idx", "_dk_off")
 
 
 def max_key(df: DataFrame, key: str, default: int = 0) -> int:
