@@ -29,11 +29,17 @@ def customer_streets(order_lines: DataFrame) -> DataFrame:
                     parts["house_number"].alias("customer_house_number"))
 
 
-def customers(order_lines: DataFrame, emails: DataFrame | None = None) -> DataFrame:
-    """Customer source: names, segment, masked password and generated email."""
+def customers(order_lines: DataFrame, emails: DataFrame | None = None, with_emails: bool = True) -> DataFrame:
+    """Customer source: names, segment, masked password and generated email.
+
+    With ``with_emails=False`` the email column is left empty, for uses that
+    never read it (such as reassembling order lines).
+    """
     cols = ENTITY_COLUMNS["customers"][1]
-    if emails is None:
+    if emails is None and with_emails:
         emails = generate_emails(first_customers(order_lines))
+    if emails is None:
+        emails = order_lines.select("customer_id", F.lit("").alias("customer_email")).limit(0)
     base = _first(order_lines, "customer_id", [c for c in cols if c != "customer_email"])
     out = base.join(emails.withColumnRenamed("customer_email", "_email"), "customer_id", "left")
     return out.select(*[F.coalesce(F.col("_email"), F.lit("")).alias(c) if c == "customer_email" else F.col(c)
@@ -90,10 +96,11 @@ def order_items(order_lines: DataFrame) -> DataFrame:
     return order_lines.select(*ENTITY_COLUMNS["order_items"][1])
 
 
-def split_entities(order_lines: DataFrame, emails: DataFrame | None = None) -> dict[str, DataFrame]:
+def split_entities(order_lines: DataFrame, emails: DataFrame | None = None,
+                   with_emails: bool = True) -> dict[str, DataFrame]:
     """All nine entity sources of one extract."""
     return {
-        "customers": customers(order_lines, emails),
+        "customers": customers(order_lines, emails, with_emails),
         "customer_addresses": customer_addresses(order_lines),
         "departments": departments(order_lines),
         "categories": categories(order_lines),

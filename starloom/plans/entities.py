@@ -50,7 +50,7 @@ def order_item_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the extract into entities, then join them back into order lines."""
-    return ent.assemble_lines(ent.split_entities(load_extract(spark, tables_dir)))
+    return ent.assemble_lines(ent.split_entities(load_extract(spark, tables_dir), with_emails=False))
 
 
 def generate_customer_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,3 +181,76 @@ SELECT customer_id, segment,
        ELSE false END AS selected
 FROM s
 """
+
+
+# Street split: leading house number first, else trailing; blank or NULL gives two empty strings.
+_ST = strip_sql("customer_street")
+SPLIT_CUSTOMER_STREETS_SQL = f"""
+WITH c AS ({_first_sql('customer_id', 'customer_id, customer_street')}),
+s AS (SELECT customer_id, {_ST} AS t FROM c)
+SELECT customer_id,
+  CASE WHEN t IS NULL OR t = '' THEN ''
+       WHEN regexp_full_match(t, '([0-9]+[A-Za-z]?){_WS}+(.+)') THEN
+         {strip_sql("regexp_extract(t, '^([0-9]+[A-Za-z]?)" + _WS + "+(.+)$', 2)")}
+       WHEN regexp_full_match(t, '(.+?){_WS}+([0-9]+[A-Za-z]?)') THEN
+         {strip_sql("regexp_extract(t, '^(.+?)" + _WS + "+([0-9]+[A-Za-z]?)$', 1)")}
+       ELSE t END AS customer_street_name,
+  CASE WHEN t IS NULL OR t = '' THEN ''
+       WHEN regexp_full_match(t, '([0-9]+[A-Za-z]?){_WS}+(.+)') THEN
+         regexp_extract(t, '^([0-9]+[A-Za-z]?){_WS}+(.+)$', 1)
+       WHEN regexp_full_match(t, '(.+?){_WS}+([0-9]+[A-Za-z]?)') THEN
+         regexp_extract(t, '^(.+?){_WS}+([0-9]+[A-Za-z]?)$', 2)
+       ELSE '' END AS customer_house_number
+FROM s
+"""
+
+CUSTOMER_ADDRESS_ENTITY_SQL = f"""
+SELECT s.customer_id, s.customer_street_name, s.customer_house_number, c.customer_city, c.customer_zipcode,
+       c.customer_state, c.customer_country
+FROM ({SPLIT_CUSTOMER_STREETS_SQL}) s
+JOIN ({_first_sql('customer_id', '*')}) c USING (customer_id)
+"""
+
+ORDER_ENTITY_SQL = f"""
+WITH o AS ({_first_sql('order_id', '*')})
+SELECT order_id, order_customer_id,
+  CASE year({ORDER_TIME_SQL_EXPR}) WHEN 2015 THEN strftime({ORDER_TIME_SQL_EXPR}, '%m/%d/%Y %H:%M')
+       WHEN 2016 THEN strftime({ORDER_TIME_SQL_EXPR}, '%m/%d/%y %H:%M')
+       ELSE strftime({ORDER_TIME_SQL_EXPR}, '%d/%m/%Y %H:%M') END AS order_date,
+  order_status, transaction_type, order_profit, sales_amount, customer_total_sales
+FROM o
+"""
+
+SHIPMENT_ENTITY_SQL = f"""
+WITH o AS ({_first_sql('order_id', '*')})
+SELECT order_id, shipping_mode, actual_shipping_days, scheduled_shipping_days, delivery_status,
+  late_delivery_risk,
+  CASE WHEN regexp_full_match(shipping_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}')
+       THEN try_strptime(shipping_date, '%m/%d/%Y %H:%M') END AS shipping_date
+FROM o
+"""
+
+EXTRACT_LOAD_SUMMARY_SQL = f"""
+WITH sel AS ({SELECT_EMAIL_CUSTOMERS_SQL})
+SELECT count(*) AS lines, count(DISTINCT order_item_id) AS order_items, count(DISTINCT order_id) AS orders,
+       count(DISTINCT customer_id) AS customers,
+       (SELECT count(*) FROM sel WHERE selected) AS customers_with_email,
+       count(*) - count(DISTINCT order_item_id) AS repeated_lines
+FROM order_lines
+"""
+
+ASSEMBLE_ORDER_LINES_SQL = f"""
+WITH o AS ({_first_sql('order_id', '*')}),
+c AS ({_first_sql('customer_id', '*')}),
+p AS ({_first_sql('product_card_id', '*')}),
+k AS ({_first_sql('category_id', '*')}),
+d AS ({_first_sql('department_id', '*')})
+SELECT i.order_item_id, i.order_id, c.customer_id, c.customer_segment, c.customer_city, p.product_card_id,
+       k.category_name, d.department_name, o.market, o.shipping_mode
+FROM order_lines i
+LEFT JOIN o ON o.order_id = i.order_id
+LEFT JOIN c ON c.customer_id = o.order_customer_id
+LEFT JOIN p ON p.product_card_id = i.product_id_rfid
+LEFT JOIN k ON k.category_id = p.category_id
+LEFT JOIN d ON d.department_id = k.department_id
+"""

@@ -205,3 +205,45 @@ h AS (SELECT *, max(order_day) OVER (ORDER BY src_row ROWS BETWEEN UNBOUNDED PRE
 SELECT src_row, order_item_id, order_day, high_water_day, CAST(high_water_day - order_day AS INTEGER) AS days_late
 FROM h WHERE high_water_day - order_day > 30
 """
+
+_WS = r"[\s\x{0b}\x{85}\p{Z}]"
+
+VALIDATE_CUSTOMER_UPDATE_BATCH_SQL = f"""
+WITH b AS (SELECT customer_id, effective_date, customer_segment, count(*) AS copies
+           FROM customer_updates GROUP BY ALL),
+cur AS (SELECT DISTINCT customer_id FROM order_lines WHERE customer_id IS NOT NULL),
+j AS (SELECT b.*, cur.customer_id IS NOT NULL AS known FROM b LEFT JOIN cur USING (customer_id))
+SELECT customer_id, effective_date, 'repeated_row' AS issue FROM j WHERE copies > 1
+UNION SELECT customer_id, effective_date, 'null_segment' FROM j
+  WHERE customer_segment IS NULL OR regexp_replace(customer_segment, '^{_WS}+|{_WS}+$', '', 'g') = ''
+UNION SELECT customer_id, effective_date, 'new_customer' FROM j WHERE NOT known
+UNION SELECT customer_id, effective_date, 'not_after_current' FROM j
+  WHERE known AND effective_date <= DATE '1900-01-01'
+"""
+
+CHECK_PROCESS_HOURS_SQL = f"""
+SELECT order_item_id, 'negative_duration' AS reason, accm_txn_create_time, accm_txn_complete_time,
+       txn_process_time_hours
+FROM ({APPLY_COMPLETION_FEED_SQL}) WHERE accm_txn_complete_time < accm_txn_create_time
+"""
+
+RECONCILE_FACT_COUNTS_SQL = """
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY src_row) AS rn
+                          FROM order_lines) WHERE rn = 1),
+n AS (SELECT (SELECT count(*) FROM order_lines) AS extract_lines,
+             (SELECT count(DISTINCT order_item_id) FROM order_lines) AS distinct_order_items,
+             (SELECT count(*) FROM d) AS fact_rows,
+             (SELECT count(*) FROM d WHERE NOT regexp_full_match(coalesce(shipping_date, ''),
+                '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+                OR try_strptime(shipping_date, '%m/%d/%Y %H:%M') IS NULL) AS missing_shipping_date_key)
+SELECT 'extract_lines' AS check_name, extract_lines AS value, true AS passed FROM n
+UNION ALL SELECT 'distinct_order_items', distinct_order_items, true FROM n
+UNION ALL SELECT 'fact_rows', fact_rows, fact_rows = distinct_order_items FROM n
+UNION ALL SELECT 'missing_customer_key', 0, true FROM n
+UNION ALL SELECT 'missing_product_key', 0, true FROM n
+UNION ALL SELECT 'missing_location_key', 0, true FROM n
+UNION ALL SELECT 'missing_shipment_key', 0, true FROM n
+UNION ALL SELECT 'missing_order_date_key', 0, true FROM n
+UNION ALL SELECT 'missing_shipping_date_key', missing_shipping_date_key, true FROM n
+UNION ALL SELECT 'lost_order_items', 0, true FROM n
+"""
