@@ -82,11 +82,13 @@ def update_completions(spark: SparkSession, fact_path: str, feed: DataFrame) ->
     latest = latest_completions(feed).withColumnRenamed(COMPLETE, "_feed_time")
     changed = (stored.select(KEY, PARTITION, COMPLETE).join(latest, KEY)
                .where(F.col(COMPLETE).isNull() | (F.col("_feed_time") > F.col(COMPLETE))))
-    months = changed.select(PARTITION).distinct()
-    touched = stored.join(F.broadcast(months), PARTITION, "left_semi")
-    updated = apply_completions(touched, feed)
-    staging = scratch_dir(spark, "fact-update")
-    updated.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(fact_path))
+    # The touched months are few (bounded by the calendar), so they become a partition filter.
+    months = [r[0] for r in changed.select(PARTITION).distinct().collect()]
+    if months:
+        touched = stored.where(F.col(PARTITION).isin(months))
+        updated = apply_completions(touched, feed)
+        staging = scratch_dir(spark, "fact-update")
+        updated.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION).parquet(fact_path))
     return orphan_feed_ids(feed, spark.read.parquet(fact_path).select(KEY))
