@@ -254,3 +254,27 @@ LEFT JOIN p ON p.product_card_id = i.product_id_rfid
 LEFT JOIN k ON k.category_id = p.category_id
 LEFT JOIN d ON d.department_id = k.department_id
 """
+
+
+# Emails: name keys counted over all first-line customers; repeats numbered per base among the selected.
+GENERATE_CUSTOMER_EMAILS_SQL = f"""
+WITH c AS ({_first_sql('customer_id', 'customer_id, src_row, customer_first_name, customer_last_name')}),
+k AS (SELECT *, lower({strip_sql('customer_first_name')}) || '_' || lower({strip_sql('customer_last_name')})
+        AS key FROM c),
+n AS (SELECT key, count(*) AS cnt FROM k WHERE key IS NOT NULL GROUP BY key),
+s AS (SELECT k.customer_id, k.src_row, coalesce(n.cnt, 0) AS cnt, sel.selected,
+             coalesce(replace(lower({strip_sql('customer_first_name')}), ' ', ''), 'nan') AS tf,
+             coalesce(replace(lower({strip_sql('customer_last_name')}), ' ', ''), 'nan') AS tl
+      FROM k LEFT JOIN n USING (key) JOIN ({SELECT_EMAIL_CUSTOMERS_SQL}) sel USING (customer_id)),
+b AS (SELECT *, CASE WHEN cnt > 1 THEN tl || '.' || tf ELSE tf || '.' || tl END AS base FROM s),
+r AS (SELECT *, row_number() OVER (PARTITION BY base ORDER BY src_row) - 1 AS seq FROM b WHERE selected)
+SELECT customer_id, base || CASE WHEN seq > 0 THEN CAST(seq AS VARCHAR) ELSE '' END || '@example.com'
+       AS customer_email FROM r
+UNION ALL SELECT customer_id, '' FROM b WHERE NOT selected
+"""
+
+CUSTOMER_ENTITY_SQL = f"""
+SELECT c.customer_id, c.customer_first_name, c.customer_last_name, e.customer_email, c.customer_segment,
+       c.customer_password
+FROM ({_first_sql('customer_id', '*')}) c JOIN ({GENERATE_CUSTOMER_EMAILS_SQL}) e USING (customer_id)
+"""

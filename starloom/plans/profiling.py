@@ -89,6 +89,19 @@ SELECT column_name, pattern, CAST(rank AS INTEGER) AS rank, value_count, value_c
 FROM r WHERE rank <= 10 AND before::DOUBLE / total < 0.95
 """
 
+CANDIDATE_KEY_PROFILE_SQL = "WITH v AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM order_lines" for c in _ALL) + """),
+vc AS (SELECT column_name, value, count(*) AS n FROM v GROUP BY ALL),
+per AS (SELECT column_name, count(*) AS d, count(*) FILTER (WHERE n > 1) AS dup FROM vc GROUP BY 1),
+top AS (SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY value NULLS FIRST) AS k
+        FROM vc WHERE n > 1),
+lists AS (SELECT column_name, list(value ORDER BY k) AS violations FROM top WHERE k <= 100 GROUP BY 1)
+SELECT per.column_name, per.d / (SELECT count(*) FROM order_lines) AS key_strength, per.dup AS duplicated_values,
+       coalesce(lists.violations, []::VARCHAR[]) AS violations
+FROM per LEFT JOIN lists USING (column_name)
+WHERE per.d / (SELECT count(*) FROM order_lines) >= 0.95
+"""
+
 FIND_SPARSE_COLUMNS_SQL = f"SELECT column_name, null_share FROM ({NULL_RATIO_PROFILE_SQL}) WHERE null_share >= 0.87"
 
 

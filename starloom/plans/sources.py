@@ -84,3 +84,25 @@ SELECT sheet_row, CAST(order_item_id AS BIGINT) AS order_item_id, CAST(order_id
        order_item_total, order_profit_per_order
 FROM order_item_cells WHERE sheet_row NOT IN (SELECT sheet_row FROM ({QUARANTINE_ORDER_ITEM_CELLS_SQL}))
 """
+
+
+def _quarantine_sql() -> str:
+    parts = []
+    for name, (fields, limits) in dl.FILE_LAYOUTS.items():
+        header = "|".join(fields)
+        base = (f"(SELECT line_id, file_name, string_split(regexp_replace(line_text, '\\r$', ''), '|') AS f "
+                f"FROM address_lines WHERE file_name = '{name}' "
+                f"AND regexp_replace(line_text, '\\r$', '') <> '{header}')")
+        parts.append(f"SELECT line_id, file_name, 'field_count' AS reason, NULL::VARCHAR AS column_name "
+                     f"FROM {base} WHERE len(f) <> {len(fields)}")
+        parts.append(f"SELECT line_id, file_name, 'bad_key', '{fields[0]}' FROM {base} WHERE len(f) = {len(fields)} "
+                     f"AND NOT (regexp_full_match(f[1], '[0-9]+(\\.0)?') "
+                     f"AND try_cast(regexp_replace(f[1], '\\.0$', '') AS BIGINT) IS NOT NULL)")
+        for i, col in enumerate(fields):
+            if col in limits:
+                parts.append(f"SELECT line_id, file_name, 'too_long', '{col}' FROM {base} "
+                             f"WHERE len(f) = {len(fields)} AND length(f[{i + 1}]) > {limits[col]}")
+    return " UNION ALL ".join(parts)
+
+
+QUARANTINE_ADDRESS_LINES_SQL = _quarantine_sql()

@@ -247,3 +247,17 @@ UNION ALL SELECT 'missing_order_date_key', 0, true FROM n
 UNION ALL SELECT 'missing_shipping_date_key', missing_shipping_date_key, true FROM n
 UNION ALL SELECT 'lost_order_items', 0, true FROM n
 """
+
+LOAD_WAREHOUSE_SQL = """
+WITH t AS (SELECT l.order_city, l.order_state, coalesce(c.english_value, l.order_country) AS order_country,
+                  coalesce(r.english_value, l.order_region) AS order_region, l.market
+           FROM order_lines l
+           LEFT JOIN country_names c ON c.field = 'country' AND c.source_value = l.order_country
+           LEFT JOIN country_names r ON r.field = 'region' AND r.source_value = l.order_region)
+SELECT 'dim_customer' AS table_name, count(DISTINCT customer_id) AS rows FROM order_lines
+UNION ALL SELECT 'dim_product', count(DISTINCT product_card_id) FROM order_lines
+UNION ALL SELECT 'dim_location', count(*) FROM (SELECT DISTINCT * FROM t)
+UNION ALL SELECT 'dim_shipment', count(*) FROM (SELECT DISTINCT shipping_mode, delivery_status FROM order_lines)
+UNION ALL SELECT 'dim_date', 5844
+UNION ALL SELECT 'fact_order_item', count(DISTINCT order_item_id) FROM order_lines
+"""
