@@ -25,6 +25,19 @@ def duplicate_keys(df: DataFrame, key: str, ignore: Sequence[str] = ()) -> DataF
     return per.where(F.col("lines") > 1).select(key, "lines", (F.col("_v") == 1).alias("identical"))
 
 
+def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key values that break a primary key: NULL in any key column, or on more than one row.
+
+    Returns ``(*keys, rows, problem)`` with problem 'null_key' or 'duplicate_key'.
+    """
+    has_null = F.lit(False)
+    for k in keys:
+        has_null = has_null | F.col(k).isNull()
+    per = df.groupBy(*keys).agg(F.count("*").alias("rows"))
+    problem = F.when(has_null, F.lit("null_key")).when(F.col("rows") > 1, F.lit("duplicate_key"))
+    return per.withColumn("problem", problem).where(F.col("problem").isNotNull())
+
+
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, null_rows)`` for each column, zeros included, in one aggregate."""
     agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])

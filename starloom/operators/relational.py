@@ -91,3 +91,27 @@ def lookup_version(df: DataFrame, dim: DataFrame, key: str, as_of: Column, sk: s
     for c in carry:
         out = out.withColumn(c, F.col(f"_v_{c}"))
     return out.drop("_as_of_day", "_v_key", "_v_sk", "_v_start", "_v_end", *[f"_v_{c}" for c in carry])
+
+
+def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Order rows by ``keys`` ascending, NULLs last, for export.
+
+    Only worth its range shuffle ahead of a sink: sorted files carry tight
+    min/max statistics, so later scans skip more row groups.
+    """
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
+def suffix_duplicates(df: DataFrame, column: str, order_by: Sequence[str], out: str = "suffix") -> DataFrame:
+    """Number repeats of ``column``'s value: the first row (by ``order_by``) gets 0, later ones 1, 2, ...
+
+    The number is the row's position in (value, order) order minus the
+    position of the value's first row, with positions from range-partitioned
+    dense keys, so a very common value is never numbered inside one task.
+    """
+    from starloom.operators.keys import assign_dense_keys
+    pos = assign_dense_keys(df, [column, *order_by], key="_sfx_pos")
+    firsts = pos.groupBy(column).agg(F.min("_sfx_pos").alias("_sfx_first")).withColumnRenamed(column, "_sfx_value")
+    joined = pos.join(firsts, pos[column].eqNullSafe(F.col("_sfx_value")))
+    return joined.withColumn(out, F.col("_sfx_pos") - F.col("_sfx_first")).drop("_sfx_pos", "_sfx_first",
+                                                                               "_sfx_value")

@@ -261,3 +261,30 @@ UNION ALL SELECT 'dim_shipment', count(*) FROM (SELECT DISTINCT shipping_mode, d
 UNION ALL SELECT 'dim_date', 5844
 UNION ALL SELECT 'fact_order_item', count(DISTINCT order_item_id) FROM order_lines
 """
+
+
+def star_sales_by_segment_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, profit and lines by customer segment and destination market, read from the star schema.
+
+    Builds the warehouse, then joins the stored fact to the customer version
+    and location it resolved to, so the segment is the one valid on each
+    order day.
+    """
+    from starloom.operators.star import star_query
+    paths = _built(spark, tables_dir)
+    fact = fx.read_fact(spark, paths["fact_order_item"])
+    dims = {"customer": (spark.read.parquet(paths["dim_customer"]), "customer_sk"),
+            "location": (spark.read.parquet(paths["dim_location"]), "location_sk")}
+    return star_query(fact, dims, ["customer_segment", "market"], {
+        "lines": F.count("*"), "sales": F.sum("order_item_total"), "profit": F.sum("order_profit_per_order")})
+
+
+STAR_SALES_BY_SEGMENT_MARKET_SQL = f"""
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY src_row) AS rn
+                          FROM order_lines) WHERE rn = 1),
+c AS (SELECT customer_id, customer_segment FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+      ORDER BY src_row) AS rn FROM order_lines) WHERE rn = 1)
+SELECT regexp_replace(c.customer_segment, '^{_WS}+|{_WS}+$', '', 'g') AS customer_segment, d.market,
+       count(*) AS lines, sum(d.order_item_total) AS sales, sum(d.order_profit_per_order) AS profit
+FROM d JOIN c USING (customer_id) GROUP BY 1, 2
+"""

@@ -103,3 +103,18 @@ def test_completion_update_keeps_latest_and_is_idempotent(spark):
     assert rows == [(1, dt.datetime(2020, 1, 1, 10, 0), dt.datetime(2020, 1, 1, 12, 30), 2),
                     (2, dt.datetime(2020, 1, 1, 10, 0), dt.datetime(2020, 1, 2, 10, 0), 24)]
     assert sorted(tuple(r) for r in apply_completions(once, feed).collect()) == rows
+
+
+def test_suffix_duplicates_numbers_repeats_in_order(spark):
+    from starloom.operators.relational import suffix_duplicates
+    rows = [(i, v) for i, v in enumerate(["a", "b", "a", None, "a", "b", None, "c"])]
+    df = spark.createDataFrame(rows, "o long, v string")
+    got = {r.o: r.suffix for r in suffix_duplicates(df, "v", ["o"]).collect()}
+    assert got == {0: 0, 1: 0, 2: 1, 3: 0, 4: 2, 5: 1, 6: 1, 7: 0}
+
+
+def test_primary_key_check_reports_nulls_and_duplicates(spark):
+    from starloom.operators.checks import check_primary_key
+    df = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z"), (None, "w")], "k long, v string")
+    got = {(r.k, r.rows, r.problem) for r in check_primary_key(df, ["k"]).collect()}
+    assert got == {(1, 2, "duplicate_key"), (None, 1, "null_key")}
