@@ -91,7 +91,8 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: Seq
     fresh = ev.where(F.col("_sk").isNull()).select(*cols)
     base = max(max_key(dim, sk), 0) + 1
     fresh = assign_dense_keys(fresh, [key, START], key=sk, start=base).select(sk, *cols)
-    return untouched.select(sk, *cols).unionByName(kept).unionByName(fresh)
+    out = untouched.select(sk, *cols).unionByName(kept).unionByName(fresh)
+    return out.select(*dim.columns)
 
 
 def assign_dense_keys_nulls_first(df: DataFrame, columns: Sequence[str], sk: str, start: int = 1) -> DataFrame:
