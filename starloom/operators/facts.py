@@ -50,16 +50,15 @@ def with_partition(fact: DataFrame) -> DataFrame:
     return fact.withColumn(PARTITION, F.date_format(F.col(CREATE), "yyyy-MM"))
 
 
-def write_fact(fact: DataFrame, path: str, partitions: int | None = None) -> str:
+def write_fact(fact: DataFrame, path: str) -> str:
     """Store the fact partitioned by order month.
 
-    Rows are range-partitioned on (month, id) first, so each task writes a
-    contiguous slice of months and no month is funnelled through one task.
+    The ``rebalance`` hint hashes rows by month and lets adaptive execution
+    split a month that holds a large share of the rows into several write
+    tasks (and merge small ones), without a sampling pass over the input.
     """
-    n = partitions or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    df = with_partition(fact)
-    (df.repartitionByRange(n, PARTITION, KEY).sortWithinPartitions(PARTITION, KEY)
-     .write.mode("overwrite").partitionBy(PARTITION).parquet(path))
+    df = with_partition(fact).hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, KEY)
+    df.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
     return path
 
 

@@ -34,7 +34,7 @@ FEED = [[(1, T(2015, 1, 1, 12, 0)), (2, T(2015, 2, 1, 9, 0))],
 def test_completion_stream_restart_equals_batch(spark):
     base = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     fact_path, feed_dir, ckpt, unmatched = f"{base}/fact", f"{base}/feed", f"{base}/ckpt", f"{base}/unmatched"
-    write_fact(_fact(spark), fact_path, partitions=2)
+    write_fact(_fact(spark), fact_path)
     schema = "order_item_id long, accm_txn_complete_time timestamp_ntz"
     for i, rows in enumerate(FEED[:2]):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{feed_dir}/f{i}")
