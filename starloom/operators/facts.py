@@ -58,7 +58,7 @@ def write_fact(fact: DataFrame, path: str) -> str:
     tasks (and merge small ones), without a sampling pass over the input.
     """
     df = with_partition(fact).hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, KEY)
-    df.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    df.write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
     return path
 
 
@@ -87,7 +87,7 @@ def update_completions(spark: SparkSession, fact_path: str, feed: DataFrame) ->
         touched = stored.where(F.col(PARTITION).isin(months))
         updated = apply_completions(touched, feed)
         staging = scratch_dir(spark, "fact-update")
-        updated.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+        updated.write.mode("errorifexists").partitionBy(PARTITION).parquet(staging)
         (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(fact_path))
     return orphan_feed_ids(feed, spark.read.parquet(fact_path).select(KEY))

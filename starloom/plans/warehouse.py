@@ -71,16 +71,18 @@ def validate_customer_update_batch(spark: SparkSession, tables_dir: str) -> Data
 def build_warehouse(spark: SparkSession, order_lines: DataFrame, names: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the five dimensions, then the fact (partitioned by order month), under ``out_dir``.
 
+    ``out_dir`` must be a new folder: nothing that already exists is replaced.
+
     The fact is built from the dimensions as stored, so it only starts once
     every dimension is complete.  Returns the table paths.
     """
     paths = {t: f"{out_dir}/{t}" for t in ["dim_customer", "dim_product", "dim_location", "dim_shipment",
                                             "dim_date", "fact_order_item"]}
-    wh.customer_dimension(order_lines).write.mode("overwrite").parquet(paths["dim_customer"])
-    wh.product_dimension(order_lines).write.mode("overwrite").parquet(paths["dim_product"])
-    wh.location_dimension(order_lines, names).write.mode("overwrite").parquet(paths["dim_location"])
-    junk_dimension(order_lines).write.mode("overwrite").parquet(paths["dim_shipment"])
-    wh.date_dimension(spark).write.mode("overwrite").parquet(paths["dim_date"])
+    wh.customer_dimension(order_lines).write.mode("errorifexists").parquet(paths["dim_customer"])
+    wh.product_dimension(order_lines).write.mode("errorifexists").parquet(paths["dim_product"])
+    wh.location_dimension(order_lines, names).write.mode("errorifexists").parquet(paths["dim_location"])
+    junk_dimension(order_lines).write.mode("errorifexists").parquet(paths["dim_shipment"])
+    wh.date_dimension(spark).write.mode("errorifexists").parquet(paths["dim_date"])
     d = {t: spark.read.parquet(p) for t, p in paths.items() if t.startswith("dim_")}
     fact = fx.load_fact(order_lines, names, d["dim_customer"], d["dim_product"], d["dim_location"],
                         d["dim_shipment"])
@@ -108,7 +110,7 @@ def apply_completion_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the fact, apply the whole completion feed to the stored months, read it back."""
     fact_path = _built(spark, tables_dir)["fact_order_item"]
     orphans = fx.update_completions(spark, fact_path, load_table(spark, tables_dir, "completions"))
-    orphans.write.mode("overwrite").parquet(f"{fact_path}_unmatched_feed")
+    orphans.write.mode("errorifexists").parquet(f"{fact_path}_unmatched_feed")
     return fx.read_fact(spark, fact_path).select(KEY, CREATE, COMPLETE, HOURS)
 
 

@@ -76,7 +76,7 @@ def materialize(df, name: str):
     such as sampled range bounds or partition ids.
     """
     path = scratch_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

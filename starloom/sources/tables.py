@@ -15,13 +15,3 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def load_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order-line extract with its declared column order."""
     return load_table(spark, tables_dir, "order_lines").select(*EXTRACT_NAMES)
-
-
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "overwrite") -> str:
-    """Write ``df`` as Parquet (optionally partitioned) and return the path."""
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return path

@@ -70,3 +70,13 @@ def test_extract_ingest_restart_keeps_each_line_once(spark, sf_dir):
     firsts = good.groupBy("order_item_id").agg(F.min("src_row").alias("src_row"))
     assert got.join(firsts, ["order_item_id", "src_row"], "left_anti").count() == 0
     assert spark.read.parquet(quarantine).count() == 1
+
+
+def test_nightly_refresh_resumes_without_redoing_stages(spark, sf_dir):
+    from starloom.plans.pipeline import NIGHTLY_STAGES, nightly_refresh
+    run_dir = tempfile.mkdtemp(prefix="nightly-", dir="/tmp")
+    first = {r.stage: (r.status, r.result) for r in nightly_refresh(spark, sf_dir, run_dir).collect()}
+    assert [s for s in NIGHTLY_STAGES if first[s][0] != "done"] == []
+    again = {r.stage: (r.status, r.result) for r in nightly_refresh(spark, sf_dir, run_dir).collect()}
+    assert all(again[s] == ("skipped", first[s][1]) for s in NIGHTLY_STAGES)
+    assert first["checks"][1] == 0
