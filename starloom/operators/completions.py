@@ -1,9 +1,8 @@
 """Accumulating-fact completion update.
 
-The reference system called a stored procedure once per feed row.  Here the
-feed is reduced to one latest time per order line with a partial (map-side)
-aggregation and applied with one join, so a hot id never reaches a single
-task as raw rows.
+Instead of one update statement per feed row, the feed is reduced to one
+latest time per order line with a partial (map-side) aggregation and applied
+with one join, so a hot id never reaches a single task as raw rows.
 """
 
 from __future__ import annotations
