@@ -75,11 +75,23 @@ def date_key(ts: Column, missing: int = -1) -> Column:
     return F.coalesce(key.cast("int"), F.lit(missing))
 
 
+def epoch_seconds(ts: Column) -> Column:
+    """Seconds (with fraction) since 1970-01-01 00:00 of a wall-clock time, ignoring time zones.
+
+    Built from the day number and the time-of-day fields, so a session time
+    zone with daylight saving never shifts the result.
+    """
+    day = F.unix_date(F.to_date(ts)).cast("decimal(20,6)")
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("decimal(20,6)")
+    seconds = F.date_part(F.lit("SECOND"), ts).cast("decimal(20,6)")
+    return day * 86400 + clock + seconds
+
+
 def elapsed_hours(start: Column, end: Column) -> Column:
     """Whole hours from ``start`` to ``end``, truncated toward zero; NULL if either is NULL."""
-    return F.timestamp_diff("HOUR", start, end).cast("bigint")
+    return ((epoch_seconds(end) - epoch_seconds(start)) / 3600).cast("bigint")
 
 
 def elapsed_days(start: Column, end: Column) -> Column:
     """Whole days from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("DAY", start, end).cast("bigint")
+    return ((epoch_seconds(end) - epoch_seconds(start)) / 86400).cast("bigint")

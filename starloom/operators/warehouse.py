@@ -71,7 +71,8 @@ def location_members(order_lines: DataFrame, names: DataFrame) -> DataFrame:
 def append_locations(order_lines: DataFrame, names: DataFrame, before: dt.date) -> DataFrame:
     """Existing members are the destinations of orders before ``before``; the batch is all lines."""
     members = location_members(order_lines, names)
-    old = members.where(F.col("order_time") < F.lit(dt.datetime.combine(before, dt.time())))
+    # Compared as dates, so the cutoff never depends on the session time zone.
+    old = members.where(F.to_date("order_time") < F.lit(before))
     old = old.select(*LOCATION_COLUMNS).distinct()
     existing = dim.assign_dense_keys_nulls_first(old, LOCATION_COLUMNS, "location_sk")
     return dim.append_members(existing, members, LOCATION_COLUMNS, "location_sk")
