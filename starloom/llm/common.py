@@ -67,11 +67,11 @@ def append_columns(df: DataFrame, compute: Callable[[list[bytes | None]], dict[s
 
 
 def tree_sum(parts: DataFrame, add: Callable[[bytes | None, bytes], bytes], column: str = "part",
-             fan_in: int = 32) -> bytes | None:
-    """Fold one binary value per row into a single value, ``fan_in`` rows at a time.
+             fan_in: int = 8) -> bytes | None:
+    """Fold one binary value per row into a single value, about ``fan_in`` rows in a task at a time.
 
-    Partial results meet in ever fewer tasks, so the driver receives at most
-    ``fan_in`` values however many partitions there were.
+    Partial results meet in ever fewer tasks, so the driver receives one
+    value however many partitions there were.  None if there is no row.
     """
 
     def fold(batches):
@@ -84,13 +84,11 @@ def tree_sum(parts: DataFrame, add: Callable[[bytes | None, bytes], bytes], colu
 
     parts = parts.select(column)
     n = parts.rdd.getNumPartitions()
-    while n > fan_in:
+    while n > 1:
         n = -(-n // fan_in)
         parts = map_batches(parts.repartition(n), fold, f"{column} binary")
-    total = None
-    for row in parts.toLocalIterator():
-        total = add(total, bytes(row[column]))
-    return total
+    rows = map_batches(parts, fold, f"{column} binary").collect()
+    return bytes(rows[0][column]) if rows else None
 
 
 def spread_positions(rows: DataFrame, groups: list[str], order: str, amount: str, spread: int = 256,

@@ -15,7 +15,7 @@ use: the cosine cannot exceed the root of that share, so nothing is lost.
 from __future__ import annotations
 
 import math
-import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import map_batches, text_of, tree_sum
+from starloom.llm.common import map_batches, tree_sum
 
 WINDOW = 32
 STEP = 16
@@ -35,12 +35,12 @@ LEAST_COMMON, LEAST_ANSWER = 0.6, 0.6
 BLOCK = 2048
 RANK = 256
 REMEMBERED = 400_000
-_EDGES = re.compile(r"^\W+|\W+$")
+_MARKS = string.punctuation.encode()
 
 
-def normal(word: str) -> str:
-    """A word as it is compared: lower case, without punctuation at its ends."""
-    return _EDGES.sub("", word).lower()
+def normal(word: bytes) -> bytes:
+    """A word as it is compared: A to Z in lower case, without ASCII punctuation at its ends."""
+    return word.strip(_MARKS).lower()
 
 
 def split_words(raw: bytes | None) -> list[bytes]:
@@ -50,12 +50,12 @@ def split_words(raw: bytes | None) -> list[bytes]:
 class _Terms(dict):
     """Raw word to term number; -1 for words that no item uses."""
 
-    def __init__(self, numbers: dict[str, int]) -> None:
+    def __init__(self, numbers: dict[bytes, int]) -> None:
         super().__init__()
         self.numbers = numbers
 
     def __missing__(self, word: bytes) -> int:
-        term = self.numbers.get(normal(text_of(word)), -1)
+        term = self.numbers.get(normal(word), -1)
         if len(self) < REMEMBERED:
             self[word] = term
         return term
@@ -77,7 +77,7 @@ class Item:
 class Index:
     """A block of items: weights of the terms, their latent vectors, and the items' passages in that space."""
 
-    numbers: dict[str, int]
+    numbers: dict[bytes, int]
     weights: np.ndarray
     unknown: float
     space: np.ndarray
@@ -97,14 +97,14 @@ def _passages(items: list[Item]) -> tuple[list[list[int]], np.ndarray]:
     return [p for _, p in found], np.array([i for i, _ in found], np.int64)
 
 
-def document_frequencies(docs: DataFrame, numbers: dict[str, int]) -> tuple[int, np.ndarray]:
+def document_frequencies(docs: DataFrame, numbers: dict[bytes, int]) -> tuple[int, np.ndarray]:
     """Documents in all, and documents that hold each term, over all of ``docs``."""
 
     def run(batches):
         terms, held, seen = _Terms(numbers), np.zeros(len(numbers), np.int64), 0
         for batch in batches:
             for raw in batch["_text"]:
-                found = np.unique(terms.of(split_words(raw)))
+                found = np.unique(terms.of(list(set(split_words(raw)))))
                 held[found[found >= 0]] += 1
                 seen += 1
         yield {"part": [np.append(held, seen).tobytes()]}
@@ -151,11 +151,11 @@ def build_indexes(docs: DataFrame, benchmark: DataFrame, item: str = "item_id",
                   text: str = "text") -> Iterator[Index]:
     """One index for each block of items; items without a word are left out."""
     spark = docs.sparkSession
-    block: list[tuple[int | None, list[str]]] = []
+    block: list[tuple[int | None, list[bytes]]] = []
     size = 0
 
     def finish() -> Index:
-        numbers: dict[str, int] = {}
+        numbers: dict[bytes, int] = {}
         items = [Item(i, [numbers.setdefault(w, len(numbers)) for w in words]) for i, words in block]
         total, held = document_frequencies(docs, numbers)
         weights = np.log((total + 1) / (held + 1)) + 0.1
@@ -171,7 +171,7 @@ def build_indexes(docs: DataFrame, benchmark: DataFrame, item: str = "item_id",
                      (flat / np.array(length)[:, None]).astype(np.float32), owner, items)
 
     for r in benchmark.select(F.col(item), F.col(text).cast("binary").alias("_text")).toLocalIterator():
-        words = [w for w in (normal(text_of(x)) for x in split_words(r["_text"])) if w]
+        words = [w for w in map(normal, split_words(r["_text"])) if w]
         if words:
             block.append((r[item], words))
             size += len(_starts(len(words), WINDOW))
