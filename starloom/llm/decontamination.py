@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.common import map_batches, tree_sum
 
-WINDOW = 32
-STEP = 16
+WINDOW = 16
+STEP = 8
 LEAST_COSINE = 0.4
 #: Shares of an item's words, in order, and of its telling words that a leak must hold.
 LEAST_COMMON, LEAST_ANSWER = 0.6, 0.6
@@ -166,9 +166,9 @@ def build_indexes(docs: DataFrame, benchmark: DataFrame, item: str = "item_id",
         table = spark.createDataFrame([(p,) for p in passages], "terms array<bigint>")
         space = latent_space(table, weights)
         flat = np.array([(weights[p, None] * space[p]).sum(axis=0) for p in passages])
-        length = [math.sqrt(sum((weights[t] * p.count(t)) ** 2 for t in set(p))) for p in passages]
+        length = np.linalg.norm(flat, axis=1, keepdims=True) + 1e-9
         return Index(numbers, weights.astype(np.float32), math.log((total + 1) / 2) + 0.1, space,
-                     (flat / np.array(length)[:, None]).astype(np.float32), owner, items)
+                     (flat / length).astype(np.float32), owner, items)
 
     for r in benchmark.select(F.col(item), F.col(text).cast("binary").alias("_text")).toLocalIterator():
         words = [w for w in map(normal, split_words(r["_text"])) if w]
@@ -221,7 +221,7 @@ class Searcher:
             part, times = np.unique(part[part >= 0], return_counts=True)
             scaled = ix.weights[part] * times
             vector = scaled @ ix.space[part]
-            cosines = ix.passages @ vector / math.sqrt(float(scaled @ scaled) + other[k])
+            cosines = ix.passages @ vector / math.sqrt(float(vector @ vector) + other[k] + 1e-9)
             for p in np.flatnonzero(cosines >= LEAST_COSINE):
                 self._check(int(ix.owner[p]), float(cosines[p]), int(starts[k]), terms, near)
         return [(ix.items[i].item_id, c, common, answer) for i, (c, common, answer) in sorted(near.items())]

@@ -172,10 +172,12 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most:
 
     At most one document of a source is cut, after the word that meets the target.
     """
-    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("document"))
+    # The text travels once, beside the other columns.
+    others = [c for c in docs.columns if c not in ("text", "mix_shard")]
+    rows = docs.select("doc_id", "source", "text", F.struct(*others).alias("document"))
     copies = plan_mix(rows, weights, most, shards, seed).select("*", F.posexplode("in_shards").alias("copy", "mix_shard"))
     words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("part").cast("int"))
     is_cut = (F.col("copy") == F.col("passes")) & (F.col("part") < F.col("size"))
     text = F.when(is_cut, F.array_join(words, " ")).otherwise(F.col("text"))
-    return copies.select(F.col("document").withField("text", text).alias("document"), "mix_shard").select(
-        *[F.col("document")[c].alias(c) for c in docs.columns if c != "mix_shard"], "mix_shard")
+    return copies.select(*[(text if c == "text" else F.col("document")[c]).alias(c)
+                           for c in docs.columns if c != "mix_shard"], "mix_shard")

@@ -106,9 +106,11 @@ def _shingle_table(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _buckets(texts: DataFrame) -> DataFrame:
-    """The last bucket of every text in every run, if others share it: ``(row, run, bucket, parts)``.
+    """The last bucket of every text in every run, if others share it: ``(row, run, bucket, parts, is_new)``.
 
-    ``parts`` is the number of blocks that a bucket is compared in.
+    ``parts`` is the number of blocks that a bucket is compared in.  A bucket
+    with the same members as one of an earlier run is not new, and comparing
+    it again would find nothing more.
     """
     levels = [f"k{i}" for i in range(LEVELS)]
     todo = texts.select("row", "n", F.posexplode(F.arrays_zip(*levels)).alias("run", "k")).select(
@@ -126,7 +128,11 @@ def _buckets(texts: DataFrame) -> DataFrame:
         todo = todo.where("parts > 1").drop("bucket", "parts")
         if last or not todo.limit(1).count():
             break
-    return found
+    members = found.groupBy("run", "bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("row")).alias("a"),
+                                                 F.bit_xor(F.xxhash64("row", F.lit(1))).alias("b"))
+    new = members.groupBy("n", "a", "b").agg(F.min(F.struct("run", "bucket")).alias("first")).select("first.*")
+    return found.join(new.withColumn("_new", F.lit(True)), ["run", "bucket"], "left").select(
+        "row", "run", "bucket", "parts", F.col("_new").isNotNull().alias("is_new"))
 
 
 def compare_sets(sets: list[np.ndarray]) -> np.ndarray:
@@ -221,12 +227,12 @@ def join_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     distinct = table.join(texts.select("row"), "row", "left_semi")
     buckets = _buckets(distinct.select("row", "n", *[f"k{i}" for i in range(LEVELS)]))
 
-    by_run = F.map_from_entries(F.collect_list(F.struct("run", F.struct("bucket", "parts"))))
+    by_run = F.map_from_entries(F.collect_list(F.struct("run", F.struct("bucket", "parts", "is_new"))))
     members = (buckets.groupBy("row").agg(by_run.alias("found")).join(texts.select("row", "copies"), "row")
                .join(table.select("row", "set"), "row"))
     bucket_of = F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)),
                             lambda r: F.coalesce(F.try_element_at("found", r)["bucket"], F.lit(0)))
-    members = (members.withColumn("buckets", bucket_of).select("*", F.explode("found").alias("run", "b"))
+    members = (members.withColumn("buckets", bucket_of).select("*", F.explode("found").alias("run", "b")).where("b.is_new")
                .withColumn("part", F.pmod(F.xxhash64("row"), F.col("b.parts")).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("b.parts") - 1)))
                .select("run", "b.bucket", F.least("part", "other").alias("first"),
