@@ -11,14 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # month/day/year hour:minute, month, day and hour with one or two digits.
-EXPORT_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+EXPORT_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 
 # Mixed order date texts: two-digit fields, a two- or four-digit year.
-MIXED_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{2}|[0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+MIXED_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{2}|[0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
 
-# Output format per order year; any other year uses DEFAULT_YEAR_FORMAT.
-YEAR_FORMATS = {2015: "MM/dd/yyyy HH:mm", 2016: "MM/dd/yy HH:mm"}
-DEFAULT_YEAR_FORMAT = "dd/MM/yyyy HH:mm"
+# Order of the date's fields per order year; any other year uses DEFAULT_YEAR_FIELDS.
+YEAR_FIELDS = {2015: ("month", "day", "year"), 2016: ("month", "day", "short_year")}
+DEFAULT_YEAR_FIELDS = ("day", "month", "year")
 
 
 def _field(text: Column, pattern: str, i: int) -> Column:
@@ -43,12 +43,16 @@ def parse_export_time(text: Column, what: str = "order_date") -> Column:
 
 
 def format_by_year(ts: Column) -> Column:
-    """Render a time as text whose format is chosen by its year."""
-    out = None
-    for year, fmt in YEAR_FORMATS.items():
-        cond = F.year(ts) == year
-        out = F.when(cond, F.date_format(ts, fmt)) if out is None else out.when(cond, F.date_format(ts, fmt))
-    return out.otherwise(F.date_format(ts, DEFAULT_YEAR_FORMAT))
+    """Render a time as text whose format is chosen by its year, whatever the session's time zone is."""
+    def padded(number: Column, width: int = 2) -> Column:
+        return F.lpad(number.cast("string"), width, "0")
+
+    field = {"year": padded(F.year(ts), 4), "short_year": padded(F.year(ts) % 100), "month": padded(F.month(ts)),
+             "day": padded(F.dayofmonth(ts))}
+    date = F.concat_ws("/", *[field[f] for f in DEFAULT_YEAR_FIELDS])
+    for year, fields in YEAR_FIELDS.items():
+        date = F.when(F.year(ts) == year, F.concat_ws("/", *[field[f] for f in fields])).otherwise(date)
+    return F.concat(date, F.lit(" "), padded(F.hour(ts)), F.lit(":"), padded(F.minute(ts)))
 
 
 def normalize_mixed_date(text: Column) -> Column:

@@ -14,15 +14,13 @@ def duplicate_keys(df: DataFrame, key: str, ignore: Sequence[str] = ()) -> DataF
     """Keys on more than one row: ``(key, lines, identical)``.
 
     ``identical`` is true when all rows of the key agree on every column but
-    ``ignore`` (NULL equal to NULL).  Rows are hashed to a row fingerprint and
-    only the fingerprint's distinct count per key is aggregated, so a hot key
-    is combined map-side.
+    ``ignore`` (NULL equal to NULL, 0.0 equal to -0.0).  Only the rows of
+    repeated keys are compared.
     """
     cols = [c for c in df.columns if c not in ignore and c != key]
-    fp = F.struct(*[F.col(c) for c in cols])
-    per = df.groupBy(key).agg(F.count("*").alias("lines"),
-                              F.count_distinct(F.struct(F.sha2(F.to_json(F.struct(fp)), 256))).alias("_v"))
-    return per.where(F.col("lines") > 1).select(key, "lines", (F.col("_v") == 1).alias("identical"))
+    repeated = df.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("lines")).where(F.col("lines") > 1)
+    rows = df.join(repeated, F.col(key).eqNullSafe(F.col("_key"))).select(key, "lines", *cols).distinct()
+    return rows.groupBy(key, "lines").agg((F.count("*") == 1).alias("identical"))
 
 
 def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

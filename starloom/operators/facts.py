@@ -10,7 +10,8 @@ from starloom.operators.completions import (
     COMPLETE, CREATE, HOURS, KEY, apply_completions, latest_completions, orphan_feed_ids,
 )
 from starloom.operators.relational import distinct_lines, lookup_key, lookup_version, translate_geography
-from starloom.session import scratch_dir
+from starloom.session import guard_union_partitioning
+from starloom.sources.versioned import committed_loads, new_load_id
 
 LOCATION_COLUMNS = ["order_city", "order_state", "order_country", "order_region", "market"]
 MEASURES = ["order_item_quantity", "sales_amount", "order_item_discount", "order_item_total",
@@ -62,32 +63,45 @@ def write_fact(fact: DataFrame, path: str) -> str:
     return path
 
 
+def read_months(spark: SparkSession, path: str) -> DataFrame:
+    """The stored fact with its month: each month from the latest finished update that rewrote it."""
+    frames, taken = [], []
+    for folder in reversed(committed_loads(spark, f"{path}_updates")):
+        update = spark.read.parquet(folder)
+        months = [r[0] for r in update.select(PARTITION).distinct().collect() if r[0] not in taken]
+        if months:
+            frames.append(update.where(F.col(PARTITION).isin(months)))
+            taken += months
+    loaded = spark.read.parquet(path)
+    fact = loaded.where(~F.col(PARTITION).isin(taken)) if taken else loaded
+    for frame in frames:
+        fact = fact.unionByName(frame)
+    return fact
+
+
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return read_months(spark, path).select(*FACT_COLUMNS)
 
 
 def update_completions(spark: SparkSession, fact_path: str, feed: DataFrame) -> DataFrame:
     """Apply the feed to the stored fact, rewriting only months that hold changed rows.
 
-    Changed rows are those whose completion time moves forward.  The new
-    contents of the touched months are first written to a staging folder and
-    then swapped in with a dynamic partition overwrite, so the fact is never
-    overwritten by a plan that reads it.  Every other month's files are left
-    as they are.  Re-running after a stop converges to the same fact, because
-    the update keeps the latest time and is idempotent.  Returns the feed ids
-    that match no fact row.
+    Changed rows are those whose completion time moves forward.  The touched
+    months are written once, grouped by month, to a new folder beside the
+    fact.  Readers use it only after Spark has marked it as finished, so a
+    stop at any moment leaves the fact as it was, and the rerun does the
+    whole update.  No file is ever replaced.  Returns the feed ids that match
+    no fact row.
     """
-    stored = spark.read.parquet(fact_path)
+    guard_union_partitioning(spark)
+    stored = read_months(spark, fact_path)
     latest = latest_completions(feed).withColumnRenamed(COMPLETE, "_feed_time")
     changed = (stored.select(KEY, PARTITION, COMPLETE).join(latest, KEY)
                .where(F.col(COMPLETE).isNull() | (F.col("_feed_time") > F.col(COMPLETE))))
     # The touched months are few (bounded by the calendar), so they become a partition filter.
     months = [r[0] for r in changed.select(PARTITION).distinct().collect()]
     if months:
-        touched = stored.where(F.col(PARTITION).isin(months))
-        updated = apply_completions(touched, feed)
-        staging = scratch_dir(spark, "fact-update")
-        updated.write.mode("errorifexists").partitionBy(PARTITION).parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION).parquet(fact_path))
-    return orphan_feed_ids(feed, spark.read.parquet(fact_path).select(KEY))
+        updated = apply_completions(stored.where(F.col(PARTITION).isin(months)), feed)
+        (updated.hint("rebalance", PARTITION).write.mode("errorifexists").partitionBy(PARTITION)
+         .parquet(f"{fact_path}_updates/{new_load_id()}"))
+    return orphan_feed_ids(feed, stored.select(KEY))

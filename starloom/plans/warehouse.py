@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import elapsed_hours, parse_export_time
@@ -12,8 +12,8 @@ from starloom.operators import facts as fx
 from starloom.operators import warehouse as wh
 from starloom.operators.completions import COMPLETE, CREATE, HOURS, KEY
 from starloom.operators.dimensional import END, START, junk_dimension
-from starloom.operators.relational import lookup_version
-from starloom.session import scratch_dir
+from starloom.operators.relational import first_per_key, lookup_key, lookup_version, translate_geography
+from starloom.session import materialize, scratch_dir
 from starloom.sources.tables import load_extract, load_table
 
 # The existing location dimension holds destinations of orders before this day.
@@ -63,6 +63,47 @@ def customers_by_segment_as_of(spark: SparkSession, tables_dir: str) -> DataFram
     return wh.segment_counts_as_of(apply_customer_changes(spark, tables_dir), SEGMENT_AS_OF_DATES)
 
 
+def customer_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every customer, numbered, with the tracked columns that changed at its start."""
+    versions = Window.partitionBy("customer_id").orderBy(START)
+    changed = [F.when(~F.col(c).eqNullSafe(F.lag(c).over(versions)), F.lit(c)) for c in wh.CUSTOMER_TRACKED]
+    number = F.row_number().over(versions)
+    return apply_customer_changes(spark, tables_dir).select(
+        "customer_id", number.alias("version_number"), START, END,
+        F.when(number > 1, F.array_compact(F.array(*changed))).otherwise(F.array().cast("array<string>"))
+        .alias("changed_columns"))
+
+
+def sales_by_product_price_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, quantity and sales of each product under each version of its price, over both extracts."""
+    need = ["src_row", KEY, "product_card_id", "order_date", "order_item_quantity", "order_item_total"]
+    old = load_extract(spark, tables_dir).select(*need, F.lit(0).alias("extract"))
+    new = load_table(spark, tables_dir, "next_order_lines").select(*need, F.lit(1).alias("extract"))
+    first = Window.partitionBy(KEY).orderBy("extract", "src_row")
+    lines = old.union(new).withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
+    lines = lines.withColumn("_t", parse_export_time(F.col("order_date")))
+    lines = lookup_version(lines, apply_product_price_changes(spark, tables_dir), "product_card_id", F.col("_t"),
+                           "product_sk", carry=[START, "product_price"], missing=None)
+    return lines.groupBy("product_card_id", F.col(START).alias("version_start"), "product_price").agg(
+        F.count("*").alias("lines"), F.sum("order_item_quantity").alias("quantity"),
+        F.sum("order_item_total").alias("sales"))
+
+
+def late_delivery_by_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late share of orders by country and market of the location that each order resolves to."""
+    names = load_table(spark, tables_dir, "country_names")
+    orders = first_per_key(load_extract(spark, tables_dir).select(
+        "src_row", "order_id", "delivery_status", *fx.LOCATION_COLUMNS), ["order_id"])
+    places = materialize(append_locations(spark, tables_dir), "locations")
+    orders = lookup_key(translate_geography(orders, names), places, fx.LOCATION_COLUMNS, "location_sk")
+    placed = orders.select("location_sk", "delivery_status").join(
+        places.select("location_sk", "order_country", "market"), "location_sk", "left")
+    counted = placed.groupBy("order_country", "market").agg(
+        F.count("*").alias("orders"), F.count_if(F.col("delivery_status") == "Late delivery").alias("late_orders"),
+        F.count_if(F.col("delivery_status") == "Shipping canceled").alias("canceled_orders"))
+    return counted.withColumn("late_share", F.try_divide("late_orders", F.col("orders") - F.col("canceled_orders")))
+
+
 def validate_customer_update_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = wh.customer_dimension(load_extract(spark, tables_dir))
     return wh.validate_customer_batch(load_table(spark, tables_dir, "customer_updates"), current)
@@ -96,8 +137,13 @@ def _built(spark: SparkSession, tables_dir: str) -> dict[str, str]:
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build every table, then report each table's row count."""
+    """Build every table, check the fact against the extract, then report each table's row count."""
     paths = _built(spark, tables_dir)
+    checks = materialize(reconcile(load_extract(spark, tables_dir), fx.read_fact(spark, paths["fact_order_item"])),
+                         "fact-checks")
+    failed = [r["check_name"] for r in checks.where(~F.col("passed")).collect()]
+    if failed:
+        raise ValueError(f"the loaded fact does not match the extract: {', '.join(failed)}")
     counts = [(t, spark.read.parquet(p).count()) for t, p in paths.items()]
     return spark.createDataFrame(counts, "table_name string, rows long")
 

@@ -1,8 +1,7 @@
 """Completion events applied continuously to the stored accumulating fact.
 
-The stream keeps one latest time per order line in Spark's state store
-(a stateful ``max`` aggregation in update mode) and hands each micro-batch
-of changed ids to the same partition-rewriting update the batch job uses.
+The stream keeps no state: each micro-batch of feed rows goes to the same
+month-rewriting update that the batch job uses.
 That update keeps the later of the stored and incoming times, so replaying
 a micro-batch after a restart, late events and repeated events all leave the
 fact unchanged; the checkpoint records which input files were consumed.
@@ -21,7 +20,7 @@ FEED_SCHEMA = f"{KEY} bigint, {COMPLETE} timestamp_ntz"
 
 
 def start_completion_stream(spark: SparkSession, feed_dir: str, fact_path: str, checkpoint: str,
-                            unmatched_dir: str, files_per_batch: int = 1,
+                            unmatched_dir: str, files_per_batch: int = 1000,
                             available_now: bool = True) -> StreamingQuery:
     """Start applying feed files under ``feed_dir`` to the fact stored at ``fact_path``.
 
@@ -30,7 +29,6 @@ def start_completion_stream(spark: SparkSession, feed_dir: str, fact_path: str,
     """
     feed = (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .parquet(feed_dir))
-    latest = feed.where(F.col(COMPLETE).isNotNull()).groupBy(KEY).agg(F.max(COMPLETE).alias(COMPLETE))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -38,7 +36,7 @@ def start_completion_stream(spark: SparkSession, feed_dir: str, fact_path: str,
         orphans.select(KEY).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(unmatched_dir)
 
-    writer = (latest.writeStream.outputMode("update").foreachBatch(apply)
+    writer = (feed.writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
