@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.relational import first_per_key
@@ -50,6 +50,31 @@ def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str
     return c.join(keys, c[child_key] == keys["_pk"], "left_anti")
 
 
+def count_primary_key_violations(df: DataFrame, column: str) -> DataFrame:
+    """One row ``(rows, violating_rows)``: a row violates if its key is NULL or stands on another row too."""
+    per = df.groupBy(column).agg(F.count("*").alias("_n"))
+    return _violations(per, F.col(column).isNull() | (F.col("_n") > 1))
+
+
+def count_foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """One row ``(rows, violating_rows)``: a row violates if its key is not NULL and no parent has it.
+
+    Keys are whole numbers in the parent; the child's may be of any numeric
+    type and compare by value.  Equal keys meet the parent once.
+    """
+    per = child.groupBy(F.col(column).alias("_value")).agg(F.count("*").alias("_n"))
+    whole = F.col("_value").try_cast("bigint")
+    per = per.withColumn("_key", F.when(whole == F.col("_value"), whole))
+    keys = parent.select(F.col(parent_key).cast("bigint").alias("_key"), F.lit(True).alias("_known")).distinct()
+    return _violations(per.join(keys, "_key", "left"), F.col("_value").isNotNull() & F.col("_known").isNull())
+
+
+def _violations(per: DataFrame, violates: Column) -> DataFrame:
+    zero = F.lit(0).cast("bigint")
+    return per.agg(F.coalesce(F.sum("_n"), zero).alias("rows"),
+                   F.coalesce(F.sum(F.when(violates, F.col("_n"))), zero).alias("violating_rows"))
+
+
 def orphan_order_customers(order_lines: DataFrame) -> DataFrame:
     orders = first_per_key(order_lines.select("src_row", "order_id", "order_customer_id"), ["order_id"])
     return orphans(orders, order_lines, "order_customer_id", "customer_id").select("order_id", "order_customer_id")

@@ -10,7 +10,7 @@ from starloom.operators.completions import (
     COMPLETE, CREATE, HOURS, KEY, apply_completions, latest_completions, orphan_feed_ids,
 )
 from starloom.operators.relational import distinct_lines, lookup_key, lookup_version, translate_geography
-from starloom.session import guard_union_partitioning
+from starloom.session import guard_union_partitioning, materialize
 from starloom.sources.versioned import committed_loads, new_load_id
 
 LOCATION_COLUMNS = ["order_city", "order_state", "order_country", "order_region", "market"]
@@ -83,6 +83,20 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return read_months(spark, path).select(*FACT_COLUMNS)
 
 
+def append_fact(spark: SparkSession, fact_path: str, rows: DataFrame) -> None:
+    """Add ``rows``, none of them stored yet, to the stored fact.
+
+    The months that receive rows are written whole to a new folder, which
+    readers use once it is marked as finished; other months stay untouched.
+    """
+    rows = materialize(with_partition(rows), "new-fact-rows")
+    months = [r[0] for r in rows.select(PARTITION).distinct().collect()]
+    if months:
+        stored = read_months(spark, fact_path).where(F.col(PARTITION).isin(months))
+        (stored.unionByName(rows).hint("rebalance", PARTITION).write.mode("errorifexists").partitionBy(PARTITION)
+         .parquet(f"{fact_path}_updates/{new_load_id()}"))
+
+
 def update_completions(spark: SparkSession, fact_path: str, feed: DataFrame) -> DataFrame:
     """Apply the feed to the stored fact, rewriting only months that hold changed rows.
 

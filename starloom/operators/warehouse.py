@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions import parse_export_time, split_street, strip
 from starloom.operators import dimensional as dim
 from starloom.operators.facts import LOCATION_COLUMNS
+from starloom.operators.keys import assign_dense_keys, max_key
 from starloom.operators.relational import first_per_key, translate_geography
 
 CUSTOMER_TRACKED = ["customer_segment", "customer_street_name", "customer_house_number", "customer_city",
@@ -62,6 +63,13 @@ def apply_product_batch(dim_product: DataFrame, updates: DataFrame) -> DataFrame
                           ["product_name", "product_status"], carry=PRODUCT_CARRY)
 
 
+def add_unknown(dimension: DataFrame, first: DataFrame, key: str, sk: str) -> DataFrame:
+    """``dimension`` with the versions of ``first`` whose key it lacks, keyed above its largest key."""
+    fresh = first.where(F.col(key).isNotNull()).join(dimension.select(key), key, "left_anti")
+    fresh = assign_dense_keys(fresh.drop(sk), [key], key=sk, start=max(max_key(dimension, sk), 0) + 1)
+    return dimension.unionByName(fresh.select(*dimension.columns))
+
+
 def location_members(order_lines: DataFrame, names: DataFrame) -> DataFrame:
     """Lines with translated destination, with the order time, for the location dimension."""
     lines = order_lines.select(*LOCATION_COLUMNS, "order_date")

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators import checks
 from starloom.operators.completions import orphan_feed_ids
+from starloom.operators.entities import split_entities
+from starloom.plans.sources import parse_order_address_file
+from starloom.schema import EXTRACT_NAMES
+from starloom.session import materialize
 from starloom.sources.tables import load_extract, load_table
 
 # Columns the source tables declare NOT NULL.
@@ -29,6 +36,72 @@ def orphan_completion_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_feed_ids(load_table(spark, tables_dir, "completions"), load_extract(spark, tables_dir))
 
 
+# Declared keys: (table, column), and for foreign keys the (table, column) referred to.
+PRIMARY_KEYS = [("customers", "customer_id"), ("departments", "department_id"), ("categories", "category_id"),
+                ("products", "product_card_id"), ("orders", "order_id"), ("shipments", "order_id"),
+                ("order_addresses", "order_id"), ("order_items", "order_item_id")]
+FOREIGN_KEYS = [("categories", "department_id", "departments", "department_id"),
+                ("products", "category_id", "categories", "category_id"),
+                ("orders", "order_customer_id", "customers", "customer_id"),
+                ("shipments", "order_id", "orders", "order_id"), ("order_items", "order_id", "orders", "order_id"),
+                ("order_items", "product_id_rfid", "products", "product_card_id")]
+
+
+def check_declared_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that violate each declared primary and foreign key of the source tables."""
+    entities = split_entities(load_extract(spark, tables_dir), with_emails=False)
+    entities["order_addresses"] = parse_order_address_file(spark, tables_dir)
+    entities["order_items"] = load_table(spark, tables_dir, "order_item_cells")
+    columns: dict[str, list[str]] = {}
+    for table, column, *_ in [*PRIMARY_KEYS, *FOREIGN_KEYS]:
+        columns.setdefault(table, []).append(column)
+    keys = {t: materialize(entities[t].select(*dict.fromkeys(c)), f"keys-{t}") for t, c in columns.items()}
+    found = [(t, c, "primary", checks.count_primary_key_violations(keys[t], c)) for t, c in PRIMARY_KEYS]
+    found += [(t, c, "foreign", checks.count_foreign_key_violations(keys[t], c, keys[parent], key))
+              for t, c, parent, key in FOREIGN_KEYS]
+    rows = [df.select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit(kind).alias("kind"),
+                      "rows", "violating_rows") for t, c, kind, df in found]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def compare_extract_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How empty each column of the next extract is, and which of its values the previous one never held.
+
+    Every value is counted once per extract, combined before the shuffle;
+    both the shares and the unseen values follow from these counts.
+    """
+    columns = [c for c in EXTRACT_NAMES if c != "src_row"]
+
+    def values(df: DataFrame, is_next: int) -> DataFrame:
+        # Adding zero turns -0.0 into 0.0.
+        text = [(F.col(c) + F.lit(0.0) if t == "double" else F.col(c)).cast("string")
+                for c, t in df.select(*columns).dtypes]
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), v.alias("value")) for c, v in zip(columns, text)])
+        return df.select(F.explode(pairs).alias("p")).select(
+            "p.*", F.lit(1 - is_next).alias("before"), F.lit(is_next).alias("after"))
+
+    both = values(load_extract(spark, tables_dir), 0).unionByName(
+        values(load_table(spark, tables_dir, "next_order_lines"), 1))
+    counts = both.groupBy("column_name", "value").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    empty = F.col("value").isNull()
+    unseen = ~empty & (F.col("before") == 0)
+
+    def null_share(rows: str) -> Column:
+        return F.try_divide(F.sum(F.when(empty, F.col(rows)).otherwise(0)), F.sum(rows))
+
+    return counts.groupBy("column_name").agg(
+        null_share("before").alias("previous_null_share"), null_share("after").alias("next_null_share"),
+        F.count_if(unseen).alias("unseen_values"), F.sum(F.when(unseen, F.col("after")).otherwise(0)).alias("unseen_rows"))
+
+
+COMPARE_EXTRACT_PROFILES_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name,
+    (SELECT count(*) FILTER (WHERE {c} IS NULL)::DOUBLE / count(*) FROM order_lines) AS previous_null_share,
+    (SELECT count(*) FILTER (WHERE {c} IS NULL)::DOUBLE / count(*) FROM next_order_lines) AS next_null_share,
+    count(DISTINCT {c}) AS unseen_values, count({c}) AS unseen_rows
+    FROM next_order_lines WHERE {c} NOT IN (SELECT {c} FROM order_lines WHERE {c} IS NOT NULL)"""
+    for c in EXTRACT_NAMES if c != "src_row")
+
 DUPLICATE_ORDER_ITEM_IDS_SQL = """
 SELECT order_item_id, count(*) AS lines,
        count(DISTINCT (transaction_type, actual_shipping_days, scheduled_shipping_days, order_profit,

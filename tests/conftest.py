@@ -11,7 +11,7 @@ import pytest
 from starloom.session import local_session
 
 TABLES = ["order_lines", "order_item_cells", "address_lines", "completions", "customer_updates",
-          "product_updates", "country_names"]
+          "product_updates", "country_names", "next_order_lines"]
 
 
 def data_root() -> str:
