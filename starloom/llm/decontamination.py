@@ -34,6 +34,8 @@ LEAST_COMMON, LEAST_ANSWER = 0.6, 0.6
 #: Items are searched in blocks of so many passages, each with a latent space of its own.
 BLOCK = 2048
 RANK = 256
+#: Passages of a document that are projected in one matrix product.
+AT_ONCE = 256
 REMEMBERED = 400_000
 _MARKS = string.punctuation.encode()
 
@@ -75,7 +77,10 @@ class Item:
 
 @dataclass
 class Index:
-    """A block of items: weights of the terms, their latent vectors, and the items' passages in that space."""
+    """A block of items: weights of the terms, their weighted latent vectors, and the items' passages in that space.
+
+    ``space`` ends with a row of zeros, which stands for words that no item uses.
+    """
 
     numbers: dict[bytes, int]
     weights: np.ndarray
@@ -165,7 +170,8 @@ def build_indexes(docs: DataFrame, benchmark: DataFrame, item: str = "item_id",
         passages, owner = _passages(items)
         table = spark.createDataFrame([(p,) for p in passages], "terms array<bigint>")
         space = latent_space(table, weights)
-        flat = np.array([(weights[p, None] * space[p]).sum(axis=0) for p in passages])
+        space = np.vstack([weights[:, None] * space, np.zeros((1, space.shape[1]))]).astype(np.float32)
+        flat = np.array([space[p].sum(axis=0) for p in passages])
         length = np.linalg.norm(flat, axis=1, keepdims=True) + 1e-9
         return Index(numbers, weights.astype(np.float32), math.log((total + 1) / 2) + 0.1, space,
                      (flat / length).astype(np.float32), owner, items)
@@ -215,26 +221,30 @@ class Searcher:
         inside = np.r_[0, np.cumsum(weight.astype(np.float64) ** 2)]
         outside = np.r_[0, np.cumsum(~known)] * ix.unknown ** 2
         own, other = inside[ends] - inside[starts], outside[ends] - outside[starts]
-        near: dict[int, tuple[float, int]] = {}
-        for k in np.flatnonzero(own >= LEAST_COSINE ** 2 * (own + other)):
-            part = terms[starts[k]:ends[k]]
-            part, times = np.unique(part[part >= 0], return_counts=True)
-            scaled = ix.weights[part] * times
-            vector = scaled @ ix.space[part]
-            cosines = ix.passages @ vector / math.sqrt(float(vector @ vector) + other[k] + 1e-9)
-            for p in np.flatnonzero(cosines >= LEAST_COSINE):
-                self._check(int(ix.owner[p]), float(cosines[p]), int(starts[k]), terms, near)
-        return [(ix.items[i].item_id, c, common, answer) for i, (c, common, answer) in sorted(near.items())]
-
-    def _check(self, i: int, cosine: float, start: int, terms: np.ndarray, near: dict) -> None:
+        near: dict[int, tuple[float, float, float]] = {}
+        close = np.flatnonzero(own >= LEAST_COSINE ** 2 * (own + other))
+        for low in range(0, len(close), AT_ONCE):
+            some = close[low:low + AT_ONCE]
+            at = starts[some, None] + np.arange(WINDOW)
+            vectors = ix.space[np.where(at < len(terms), terms[np.minimum(at, len(terms) - 1)], -1)].sum(axis=1)
+            length = np.sqrt((vectors ** 2).sum(axis=1) + other[some] + 1e-9)
+            cosines = vectors @ ix.passages.T / length[:, None]
+            for k, p in zip(*np.nonzero(cosines >= LEAST_COSINE)):
+                self._check(int(ix.owner[p]), float(cosines[k, p]), int(starts[some[k]]), terms, near)
+        return [(ix.items[i].item_id, *found) for i, found in sorted(near.items())]
+
+    def _check(self, i: int, cosine: float, start: int, terms: np.ndarray,
+               near: dict[int, tuple[float, float, float]]) -> None:
         item = self.index.items[i]
         if i in near and near[i][1] >= 0.95:
             return
         m = len(item.terms)
         place = terms[max(0, start - m):start + WINDOW + m].tolist()
-        common = common_subsequence(item.terms, place) / m
         answer = len(item.answer.intersection(place)) / len(item.answer)
-        if common >= LEAST_COMMON and answer >= LEAST_ANSWER and common > near.get(i, (0, 0))[1]:
+        if answer < LEAST_ANSWER:
+            return
+        common = common_subsequence(item.terms, place) / m
+        if common >= LEAST_COMMON and common > near.get(i, (0, 0, 0))[1]:
             near[i] = (cosine, common, answer)
 
 
