@@ -11,6 +11,8 @@ from pyspark.sql import Window as W
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from starloom.session import materialize
+
 #: A word is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -91,25 +93,39 @@ def tree_sum(parts: DataFrame, add: Callable[[bytes | None, bytes], bytes], colu
     return bytes(rows[0][column]) if rows else None
 
 
-def spread_positions(rows: DataFrame, groups: list[str], order: str, amount: str, spread: int = 256,
-                     totals_of: DataFrame | None = None) -> DataFrame:
+#: The range of an ordering hash is cut into so many slices.
+SLICES = 256
+
+
+def _slice(order: str) -> Column:
+    return F.floor(F.col(order) / F.lit(float(2**64 // SLICES))).cast("int")
+
+
+def slice_totals(rows: DataFrame, groups: list[str], order: str, amount: str) -> DataFrame:
+    """Rows and amount that stand before each slice of each group, for :func:`spread_positions`.
+
+    The result is written first, so that Spark knows its size when it plans
+    the join and does not shuffle the rows a second time for a small table.
+    """
+    totals = rows.withColumn("_s", _slice(order)).groupBy(*groups, "_s").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_sum"))
+    earlier = W.partitionBy(*groups).orderBy("_s").rowsBetween(W.unboundedPreceding, -1)
+    zero = F.lit(0).cast("bigint")
+    return materialize(totals.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], "_s",
+                                     F.coalesce(F.sum("_n").over(earlier), zero).alias("_rows_before"),
+                                     F.coalesce(F.sum("_sum").over(earlier), zero).alias("_sum_before")), "slice-totals")
+
+
+def spread_positions(rows: DataFrame, groups: list[str], order: str, amount: str, totals: DataFrame) -> DataFrame:
     """Number the rows of each group from 0 and give the running total before each row.
 
     ``order`` names an evenly spread bigint (a hash); rows follow its value.
-    Its range is cut into ``spread`` slices: slices are totalled first, and
-    only rows of one slice are sorted together, so a group that holds most
-    rows is still numbered by many tasks.  Adds ``position`` and ``before``.
-    Groups may be NULL.  ``totals_of`` may hold the same rows with fewer
-    columns, already written, to total from.
+    Only rows of one slice are sorted together and ``totals``, made by
+    :func:`slice_totals`, tells what stands before it, so a group that holds
+    most rows is still numbered by many tasks.  Adds ``position`` and
+    ``before``.  Groups may be NULL.
     """
-    part = F.floor(F.col(order) / F.lit(float(2**64 // spread))).cast("int")
-    rows = rows.withColumn("_slice", part)
-    totals = (rows if totals_of is None else totals_of.withColumn("_slice", part)).groupBy(*groups, "_slice").agg(F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_sum"))
-    earlier = W.partitionBy(*groups).orderBy("_slice").rowsBetween(W.unboundedPreceding, -1)
-    zero = F.lit(0).cast("bigint")
-    totals = totals.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_slice").alias("_s"),
-                           F.coalesce(F.sum("_n").over(earlier), zero).alias("_rows_before"),
-                           F.coalesce(F.sum("_sum").over(earlier), zero).alias("_sum_before"))
+    rows = rows.withColumn("_slice", _slice(order))
     same = F.col("_slice") == F.col("_s")
     for i, g in enumerate(groups):
         same = same & F.col(g).eqNullSafe(F.col(f"_g{i}"))

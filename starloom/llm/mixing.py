@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from starloom.llm.common import WORD, spread_positions, word_count
+from starloom.llm.common import WORD, slice_totals, spread_positions, word_count
 from starloom.session import materialize
 
 #: Up to this many blocks of a source, a draw follows each block; beyond it, the matching normal quantile.
@@ -144,8 +144,10 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float
             .select(F.col("source").alias("_source"), "source_size", "target", "passes", "_rest", "_texts"))
     plan = materialize(plan, "mix-plan")
 
+    totals = slice_totals(slim, groups, "_order", "size")
+
     def place(some: DataFrame) -> DataFrame:
-        placed = spread_positions(some, groups, "_order", "size", totals_of=slim)
+        placed = spread_positions(some, groups, "_order", "size", totals)
         placed = placed.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
         return placed.withColumn("part", F.greatest(F.lit(0).cast("bigint"),
                                                     F.least("size", F.col("_rest") - F.col("before"))))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import spread_positions
+from starloom.llm.common import slice_totals, spread_positions
 from starloom.session import materialize
 
 
@@ -50,7 +50,8 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.crc32(body.cast("binary")).alias("text_crc32"), shard_of(F.col(key), weights).alias("shard"),
         shard_of(F.col(key), [*weights, new_weight]).alias("grown_shard"))
     rows = rows.withColumn("_order", F.xxhash64(F.lit("slot"), "_key", "text_crc32", "size"))
-    rows = spread_positions(materialize(rows, "shards"), ["shard"], "_order", "size")
+    rows = materialize(rows, "shards")
+    rows = spread_positions(rows, ["shard"], "_order", "size", slice_totals(rows, ["shard"], "_order", "size"))
     return rows.select(F.col("_key").alias(key), "size", "text_crc32", "shard", F.col("position").alias("slot"),
                        "grown_shard")
 
