@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from starloom.operators import profile as pr
 from starloom.schema import EXTRACT_COLUMNS
+from starloom.session import materialize, scratch_dir
 from starloom.sources.tables import load_extract
 
 
@@ -39,12 +40,27 @@ def functional_dependency_profile(spark: SparkSession, tables_dir: str) -> DataF
     return pr.functional_dependencies(load_extract(spark, tables_dir))
 
 
+def store_without_sparse(lines: DataFrame, path: str) -> DataFrame:
+    """Write ``lines`` without its sparse columns to ``path``; returns the columns left out."""
+    found = materialize(pr.sparse_columns(lines), "sparse-columns")
+    lines.drop(*[r["column_name"] for r in found.collect()]).write.mode("errorifexists").parquet(path)
+    return found
+
+
+def store_without_redundant(lines: DataFrame, path: str) -> DataFrame:
+    """Write ``lines`` without columns that another one decides to ``path``; returns all such pairs."""
+    found = materialize(pr.redundant_columns(lines), "redundant-columns")
+    pairs = [(r["determinant"], r["dependent"]) for r in found.collect()]
+    lines.drop(*pr.surplus_dependents(pairs)).write.mode("errorifexists").parquet(path)
+    return found
+
+
 def find_sparse_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pr.sparse_columns(load_extract(spark, tables_dir))
+    return store_without_sparse(load_extract(spark, tables_dir), scratch_dir(spark, "lines-without-sparse"))
 
 
 def find_redundant_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pr.redundant_columns(load_extract(spark, tables_dir))
+    return store_without_redundant(load_extract(spark, tables_dir), scratch_dir(spark, "lines-without-redundant"))
 
 
 def approximate_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

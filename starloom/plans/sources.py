@@ -25,6 +25,18 @@ def parse_order_address_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dl.parse_address_lines(load_table(spark, tables_dir, "address_lines"), "order_addresses.txt")
 
 
+def load_code_page_file(spark: SparkSession, path: str, file_name: str, rejects_dir: str) -> DataFrame:
+    """Typed rows of an address file in code page 1252, laid out as ``file_name``.
+
+    Lines with a wrong number of fields or a key that is no whole number are
+    written to ``rejects_dir`` with the reason.
+    """
+    fields, _ = dl.FILE_LAYOUTS[file_name]
+    lines = dl.read_lines(spark, path, code_page_1252=True)
+    dl.delimited_problems(lines, fields, {}, "line_text").write.mode("errorifexists").parquet(rejects_dir)
+    return dl.parse_delimited(lines, fields, "line_text").drop("line_text")
+
+
 def quarantine_address_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dl.quarantine_address_lines(load_table(spark, tables_dir, "address_lines"))
 

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 from starloom.operators import profile as pr
+from starloom.plans.profiling import store_without_redundant, store_without_sparse
 from starloom.sources.tables import load_extract
 
 
@@ -44,12 +45,25 @@ def test_dependencies_match_brute_force(spark, sf_dir):
                 assert (a, b) not in got, (a, b)
 
 
-def test_redundant_pair_found(spark, sf_dir):
-    df = load_extract(spark, sf_dir)
-    pairs = {(r.determinant, r.dependent) for r in pr.redundant_columns(df).collect()}
-    assert ("delivery_status", "late_delivery_risk") in pairs
-    assert "late_delivery_risk" not in pr.drop_redundant(df.select("delivery_status", "late_delivery_risk",
-                                                                   "market"), keep=["delivery_status"]).columns
+def test_redundant_columns_are_left_out(spark, sf_dir, tmp_path):
+    df = load_extract(spark, sf_dir).select("delivery_status", "late_delivery_risk", "market")
+    found = store_without_redundant(df, str(tmp_path / "lines"))
+    assert ("delivery_status", "late_delivery_risk") in {(r.determinant, r.dependent) for r in found.collect()}
+    stored = spark.read.parquet(str(tmp_path / "lines"))
+    assert stored.columns == ["delivery_status", "market"] and stored.count() == df.count()
+
+
+def test_one_of_two_equivalent_columns_stays():
+    assert pr.surplus_dependents([("b", "a"), ("a", "b"), ("b", "c"), ("a", "c")]) == {"b", "c"}
+
+
+def test_sparse_columns_are_left_out(spark, tmp_path):
+    df = spark.createDataFrame([(i, "x" if i == 0 else None, "" if i else None) for i in range(10)],
+                               "id int, rare string, blank string")
+    found = store_without_sparse(df, str(tmp_path / "lines"))
+    assert [tuple(r) for r in found.collect()] == [("rare", 0.9)]
+    stored = spark.read.parquet(str(tmp_path / "lines"))
+    assert stored.columns == ["id", "blank"] and stored.count() == 10
 
 
 def test_shapes(spark):

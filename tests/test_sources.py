@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starloom.plans.sources import load_code_page_file
 from starloom.sources import delimited as dl
 from starloom.sources.files import read_extract_csv, write_delimited
 from starloom.sources.relational import range_predicates, scan_in_ranges
@@ -72,3 +73,18 @@ def test_address_lines(spark):
     assert set(parsed) == {1, 3} and parsed[3].customer_id == 9 and parsed[3].customer_street_name is None
     probs = sorted((r.line_id, r.reason, r.column_name) for r in dl.quarantine_address_lines(df).collect())
     assert probs == [(2, "field_count", None), (3, "too_long", "customer_city"), (4, "bad_key", "customer_id")]
+
+
+def test_address_file_in_code_page_1252(spark, tmp_path):
+    # Made-up lines: letters and signs that Latin-1 and UTF-8 code otherwise, a short line and a bad key.
+    header = "|".join(dl.CUSTOMER_ADDRESS_FIELDS)
+    rows = ["7.0|Rue de l\u2019\u0152uvre|12|Besan\u00e7on||Doubs|France", "8|too|short", "x|a|b|c|d|e|f",
+            "9| \u20ac |1|\u0160|2|3|4"]
+    path = tmp_path / "customer_addresses.txt"
+    path.write_bytes("".join(f"{r}\r\n" for r in [header, *rows]).encode("cp1252"))
+    got = load_code_page_file(spark, str(path), path.name, str(tmp_path / "rejects"))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (7, "Rue de l\u2019\u0152uvre", "12", "Besan\u00e7on", None, "Doubs", "France"),
+        (9, " \u20ac ", "1", "\u0160", "2", "3", "4")]
+    rejects = {(r.line_text, r.reason) for r in spark.read.parquet(str(tmp_path / "rejects")).collect()}
+    assert rejects == {("8|too|short\r", "field_count"), ("x|a|b|c|d|e|f\r", "bad_key")}
