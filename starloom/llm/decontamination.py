@@ -1,15 +1,14 @@
 """Find benchmark items that documents contain, word for word or reworded.
 
-Documents and items are cut into passages of :data:`WINDOW` words.  Items'
-passages are weighted by TF-IDF and a randomised singular value
-decomposition gives the latent space they lie in.  Every document passage is
-projected into it, and items within a cosine of :data:`LEAST_COSINE` are
-candidates.  A candidate is a leak if the longest common subsequence of words
-covers most of the item and its telling words, the answer to whatever it
-asks, stand in the same place of the document.
-
-A passage is projected only if enough of its weight lies on words that items
-use: the cosine cannot exceed the root of that share, so nothing is lost.
+An item's telling words are its rarest third, the answer to whatever it asks.
+A document contains an item if some run of its words, :func:`room` long,
+holds enough of the telling words and enough of all words in the item's
+order.  Every place where so many telling words stand close together is
+tested, so no such run is missed, wherever it begins and whatever surrounds it.
+
+The cosine tells how close the place comes to the item in a latent space: items
+are cut into passages of :data:`WINDOW` words, weighted by TF-IDF and decomposed
+by a randomised singular value decomposition.  It rejects nothing.
 """
 
 from __future__ import annotations
@@ -27,15 +26,11 @@ from pyspark.sql import functions as F
 from starloom.llm.common import map_batches, tree_sum
 
 WINDOW = 16
-STEP = 8
-LEAST_COSINE = 0.4
 #: Shares of an item's words, in order, and of its telling words that a leak must hold.
 LEAST_COMMON, LEAST_ANSWER = 0.6, 0.6
 #: Items are searched in blocks of so many passages, each with a latent space of its own.
 BLOCK = 2048
 RANK = 256
-#: Passages of a document that are projected in one matrix product.
-AT_ONCE = 256
 REMEMBERED = 400_000
 _MARKS = string.punctuation.encode()
 
@@ -77,13 +72,12 @@ class Item:
 
 @dataclass
 class Index:
-    """A block of items: weights of the terms, their weighted latent vectors, and the items' passages in that space.
+    """A block of items: weighted latent vectors of the terms, and the items' passages in that space.
 
     ``space`` ends with a row of zeros, which stands for words that no item uses.
     """
 
     numbers: dict[bytes, int]
-    weights: np.ndarray
     unknown: float
     space: np.ndarray
     passages: np.ndarray
@@ -173,7 +167,7 @@ def build_indexes(docs: DataFrame, benchmark: DataFrame, item: str = "item_id",
         space = np.vstack([weights[:, None] * space, np.zeros((1, space.shape[1]))]).astype(np.float32)
         flat = np.array([space[p].sum(axis=0) for p in passages])
         length = np.linalg.norm(flat, axis=1, keepdims=True) + 1e-9
-        return Index(numbers, weights.astype(np.float32), math.log((total + 1) / 2) + 0.1, space,
+        return Index(numbers, math.log((total + 1) / 2) + 0.1, space,
                      (flat / length).astype(np.float32), owner, items)
 
     for r in benchmark.select(F.col(item), F.col(text).cast("binary").alias("_text")).toLocalIterator():
@@ -201,51 +195,94 @@ def common_subsequence(item: list[int], place: list[int]) -> int:
     return len(item) - free.bit_count()
 
 
+def room(words: int) -> int:
+    """Words of a document among which an item of ``words`` words is looked for."""
+    return 2 * words + WINDOW
+
+
 class Searcher:
     """Finds the items of one index in texts."""
 
     def __init__(self, index: Index) -> None:
         self.index = index
         self.terms = _Terms(index.numbers)
+        self.room = np.array([room(len(it.terms)) for it in index.items])
+        self.needed = np.array([next(k for k in range(1, len(it.answer) + 1) if k / len(it.answer) >= LEAST_ANSWER)
+                                for it in index.items])
+        # The items that each term tells, one term after the other.
+        tells = sorted((t, i) for i, it in enumerate(index.items) for t in it.answer)
+        self.told = np.array([i for _, i in tells], np.int64)
+        self.first = np.searchsorted([t for t, _ in tells], np.arange(len(index.numbers) + 1))
 
     def leaks(self, raw: bytes | None) -> list[tuple[int | None, float, float, float]]:
         """``(item_id, cosine, common share, answer share)`` of each item that the text contains."""
-        ix = self.index
         terms = self.terms.of(split_words(raw))
-        known = terms >= 0
-        if not known.any():
-            return []
-        weight = np.where(known, ix.weights[np.maximum(terms, 0)], 0)
-        starts = np.array(_starts(len(terms), STEP))
-        ends = np.minimum(starts + WINDOW, len(terms))
-        inside = np.r_[0, np.cumsum(weight.astype(np.float64) ** 2)]
-        outside = np.r_[0, np.cumsum(~known)] * ix.unknown ** 2
-        own, other = inside[ends] - inside[starts], outside[ends] - outside[starts]
-        near: dict[int, tuple[float, float, float]] = {}
-        close = np.flatnonzero(own >= LEAST_COSINE ** 2 * (own + other))
-        for low in range(0, len(close), AT_ONCE):
-            some = close[low:low + AT_ONCE]
-            at = starts[some, None] + np.arange(WINDOW)
-            vectors = ix.space[np.where(at < len(terms), terms[np.minimum(at, len(terms) - 1)], -1)].sum(axis=1)
-            length = np.sqrt((vectors ** 2).sum(axis=1) + other[some] + 1e-9)
-            cosines = vectors @ ix.passages.T / length[:, None]
-            for k, p in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-                self._check(int(ix.owner[p]), float(cosines[k, p]), int(starts[some[k]]), terms, near)
-        return [(ix.items[i].item_id, *found) for i, found in sorted(near.items())]
-
-    def _check(self, i: int, cosine: float, start: int, terms: np.ndarray,
-               near: dict[int, tuple[float, float, float]]) -> None:
-        item = self.index.items[i]
-        if i in near and near[i][1] >= 0.95:
-            return
-        m = len(item.terms)
-        place = terms[max(0, start - m):start + WINDOW + m].tolist()
-        answer = len(item.answer.intersection(place)) / len(item.answer)
-        if answer < LEAST_ANSWER:
-            return
-        common = common_subsequence(item.terms, place) / m
-        if common >= LEAST_COMMON and common > near.get(i, (0, 0, 0))[1]:
-            near[i] = (cosine, common, answer)
+        best: dict[int, tuple[float, float, int]] = {}
+        for i, low, high in self._places(terms):
+            found = self._best_run(i, low, terms[low:high].tolist())
+            if found and found > best.get(i, (0.0, 0.0, 0)):
+                best[i] = found
+        return [(self.index.items[i].item_id, self._cosine(i, terms[at:at + self.room[i]]), common, answer)
+                for i, (common, answer, at) in sorted(best.items())]
+
+    def _places(self, terms: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(item, start, end)`` of the places that hold every run with enough telling words of an item."""
+        at = np.flatnonzero(terms >= 0)
+        start = self.first[terms[at]]
+        count = self.first[terms[at] + 1] - start
+        item = self.told[np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        order = np.argsort(item, kind="stable")
+        item, at = item[order], np.repeat(at, count)[order]
+        last = np.arange(len(item)) + self.needed[item] - 1
+        inside = np.flatnonzero(last < len(item))
+        last = last[inside]
+        close = (item[last] == item[inside]) & (at[last] - at[inside] < self.room[item[inside]])
+        item, low, high = item[inside[close]], at[last[close]], at[inside[close]]
+        low, high = np.maximum(low - self.room[item] + 1, 0), high + self.room[item]
+        place: tuple[int, int, int] | None = None
+        for i, a, b in zip(item.tolist(), low.tolist(), high.tolist()):
+            if place and place[0] == i and a <= place[2]:
+                place = (i, place[1], max(b, place[2]))
+            else:
+                if place:
+                    yield place
+                place = (i, a, b)
+        if place:
+            yield place
+
+    def _best_run(self, i: int, low: int, place: list[int]) -> tuple[float, float, int] | None:
+        """Common share, answer share and start of the run of ``place`` that holds most of the item, if enough."""
+        item, width = self.index.items[i], int(self.room[i])
+        own = set(item.terms)
+        held = [(at, t) for at, t in enumerate(place) if t in own]
+        best, end = None, 0
+        telling: dict[int, int] = {}
+        for begin, (at, term) in enumerate(held):
+            while end < len(held) and held[end][0] < at + width:
+                if held[end][1] in item.answer:
+                    telling[held[end][1]] = telling.get(held[end][1], 0) + 1
+                end += 1
+            if len(telling) >= self.needed[i] and end - begin >= LEAST_COMMON * len(item.terms):
+                common = common_subsequence(item.terms, [t for _, t in held[begin:end]]) / len(item.terms)
+                if common >= LEAST_COMMON and (best is None or common > best[0]):
+                    best = (common, len(telling) / len(item.answer), low + at)
+                    if common == 1:
+                        break
+            if term in telling:
+                telling[term] -= 1
+                if not telling[term]:
+                    del telling[term]
+        return best
+
+    def _cosine(self, i: int, place: np.ndarray) -> float:
+        """The highest cosine between a passage of the place and one of the item."""
+        ix = self.index
+        passages = np.array([np.r_[place[s:s + WINDOW], np.full(max(0, WINDOW - len(place)), -1)]
+                             for s in _starts(len(place), 1)])
+        vectors = ix.space[passages].sum(axis=1)
+        outside = (passages < 0).sum(axis=1) - max(0, WINDOW - len(place))
+        length = np.sqrt((vectors ** 2).sum(axis=1) + outside * ix.unknown ** 2 + 1e-9)
+        return float((vectors @ ix.passages[ix.owner == i].T / length[:, None]).max())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

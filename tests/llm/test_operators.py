@@ -141,6 +141,17 @@ def test_leaks_are_found_word_for_word_and_reworded(spark, empty):
     assert decontamination.find_leaks(empty, benchmark).count() == 0
 
 
+def test_short_items_are_found_at_every_offset_and_however_common(spark):
+    items = [(8, sentence(400, 8)), (16, sentence(401, 16))]
+    # Every invented text holds both items, so their words weigh far less than those around them.
+    rows = [(k, " ".join([sentence(500 + k, 20 + k), items[0][1], sentence(600 + k, 30), items[1][1],
+                          sentence(700 + k, 20)]), "en", "a", "") for k in range(16)]
+    got = decontamination.find_leaks(spark.createDataFrame(rows, SCHEMA),
+                                     spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(k, i) for k in range(16) for i in (8, 16)]
+    assert all(r.common_share == 1 for r in got)
+
+
 def test_model_is_normalised_and_beats_word_frequencies(spark, empty):
     import numpy as np
     model = language_model.LogBilinear.start(np.full(language_model.CLASSES, 1 / language_model.CLASSES))
