@@ -1,13 +1,14 @@
 """Reject low-quality documents by rules whose cutoffs are certified on labelled documents.
 
-A rule rejects a document when one of its measures exceeds a cutoff.  The
-cutoff is not chosen by hand.  Within each stratum (a language), documents
-labelled good form the holdout.  Starting from the most lenient value of a
-fixed grid, the cutoff is lowered as long as an exact binomial upper bound
-shows that the rule falsely rejects no more than its share of
-``max_false_rejection``.  Testing the grid in this fixed order needs no
-correction; the strata and rules are corrected for by dividing ``error``
-among them.  A rule without enough labels to certify any cutoff is off.
+A rule rejects a document when one of its measures, times the rule's weight,
+exceeds a cutoff that all rules share.  The cutoff is not chosen by hand.
+Within each language, documents labelled good form the holdout.  Starting from
+the most lenient value of a fixed grid, the cutoff is lowered as long as an
+exact binomial upper bound shows that all rules together falsely reject no more
+than ``max_false_rejection``.  Testing the grid in this fixed order needs no
+correction; the languages are corrected for by dividing ``error`` among them.
+A language with too few labels for any cutoff of its own takes the one that is
+certified on the good documents of all languages.
 """
 
 from __future__ import annotations
@@ -24,12 +25,13 @@ from starloom.session import materialize
 
 _SPACE = " \t\n\v\f\r"
 _SYMBOL = re.compile(r"[#*$%&|<>]")
-#: Measures that a rule may reject by; each lies between 0 and 1.
-RULES = ("symbol_share", "capital_share", "repeat_share", "line_copy_share")
+#: Measures that a rule may reject by, each between 0 and 1, with their weights: prose has few
+#: capitals and hardly a symbol, so a small share of these says as much as many repeats.
+RULES = {"symbol_share": 10.0, "capital_share": 2.0, "repeat_share": 1.0, "line_copy_share": 1.0}
 #: Cutoffs that are tried, as steps of 1 / GRID from 1 downwards.
 GRID = 40
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-#: The languages with most labelled documents are strata of their own; the rest form one stratum.
+#: At most so many languages, those with most labelled documents, have a cutoff of their own.
 MAX_STRATA = 64
 
 
@@ -102,32 +104,33 @@ def certify(over: dict[int, int], of: int, limit: float, error: float) -> float
 
 
 def fit_cutoffs(measures: DataFrame, labels: DataFrame, max_false_rejection: float = 0.04,
-                error: float = 0.05) -> dict[str | None, dict[str, float]]:
-    """Certified cutoffs by stratum and rule from rows ``(doc_id, lang, measures)`` and ``(doc_id, quality)``.
+                error: float = 0.05) -> dict[str | None, float]:
+    """Certified cutoffs by language from rows ``(doc_id, lang, measures)`` and ``(doc_id, quality)``.
 
     The key None stands for all languages that are not listed.  Only counts
-    per language, rule and grid step reach the driver.
+    per language and grid step reach the driver.
     """
     good = labels.where("quality = 1").select("doc_id").where("doc_id IS NOT NULL").distinct()
     held = measures.join(good, "doc_id", "left_semi").withColumn("lang", F.coalesce("lang", F.lit("")))
     largest = [r["lang"] for r in held.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_STRATA)
                .collect()]
     stratum = F.when(F.col("lang").isin(largest), F.col("lang")) if largest else F.lit(None).cast("string")
-    # A measure m exceeds the cutoffs step / GRID for every step below m * GRID.
-    steps = F.array(*[F.struct(F.lit(r).alias("rule"), (F.ceil(F.col(r) * GRID) - 1).cast("int").alias("step"))
-                      for r in RULES])
-    counts = (held.select(stratum.alias("stratum"), F.explode(steps).alias("s"))
-              .groupBy("stratum", "s.rule", "s.step").count().collect())
-    table: dict[tuple[str | None, str], dict[int, int]] = {}
+    # A document breaks a rule at the cutoffs step / GRID for every step below its largest weighted measure * GRID.
+    worst = F.least(F.lit(1.0), F.greatest(*[F.col(r) * weight for r, weight in RULES.items()]))
+    counts = (held.groupBy(stratum.alias("stratum"), (F.ceil(worst * GRID) - 1).cast("int").alias("step"))
+              .count().collect())
+    pooled: Counter[int] = Counter()
+    table: dict[str, Counter[int]] = {name: Counter() for name in largest}
     for r in counts:
-        table.setdefault((r["stratum"], r["rule"]), {})[min(r["step"], GRID - 1)] = r["count"] + table.get(
-            (r["stratum"], r["rule"]), {}).get(min(r["step"], GRID - 1), 0)
-    cutoffs: dict[str | None, dict[str, float]] = {}
-    for (name, rule), over in table.items():
-        found = certify(over, sum(over.values()), max_false_rejection / len(RULES), error / len(table))
-        if found is not None:
-            cutoffs.setdefault(name, {})[rule] = found
-    return cutoffs
+        pooled[r["step"]] += r["count"]
+        if r["stratum"] is not None:
+            table[r["stratum"]][r["step"]] += r["count"]
+    # The error is shared only by the pool and the languages whose labels could certify a cutoff at all.
+    able = [name for k, name in enumerate(largest)
+            if upper_bound(0, table[name].total(), error / (k + 2)) <= max_false_rejection]
+    cutoffs = {name: certify(over, over.total(), max_false_rejection, error / (len(able) + 1))
+               for name, over in [(None, pooled), *((name, table[name]) for name in able)]}
+    return {name: cutoff for name, cutoff in cutoffs.items() if cutoff is not None}
 
 
 def judge(docs: DataFrame, labels: DataFrame, carry: list[str] | None = None, max_false_rejection: float = 0.04,
@@ -145,12 +148,10 @@ def judge(docs: DataFrame, labels: DataFrame, carry: list[str] | None = None, ma
     measures = materialize(measure_documents(docs, own), "quality")
     cutoffs = fit_cutoffs(measures, labels, max_false_rejection, error)
     lang = F.coalesce("lang", F.lit(""))
-    broken = []
-    for rule in RULES:
-        limit = F.lit(cutoffs.get(None, {}).get(rule)).cast("double")
-        for name in sorted(k for k in cutoffs if k is not None):
-            limit = F.when(lang == name, F.lit(cutoffs[name].get(rule)).cast("double")).otherwise(limit)
-        broken.append(F.when(F.col(rule) > limit, F.lit(rule)))
+    cutoff = F.lit(cutoffs.get(None)).cast("double")
+    for name in sorted(k for k in cutoffs if k is not None):
+        cutoff = F.when(lang == name, F.lit(cutoffs[name])).otherwise(cutoff)
+    broken = [F.when(F.col(rule) * weight > cutoff, F.lit(rule)) for rule, weight in RULES.items()]
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (measures.withColumn("rejected_by", F.array_compact(F.array(*broken))).withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (F.size("rejected_by") == 0))

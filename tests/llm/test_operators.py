@@ -104,6 +104,16 @@ def test_quality_rows(spark, docs, empty):
     assert quality.judge(empty, labels.limit(0)).count() == 0
 
 
+def test_quality_rules_hold_in_languages_with_few_labels(spark):
+    # Invented texts; the bad ones are sprinkled with symbols.
+    good = [(i, sentence(i, 60), "en" if i < 150 else "es" if i < 290 else "fr", "a", "") for i in range(300)]
+    bad = [(1000 + i, sentence(i, 60).replace(" ", " # "), lang, "a", "") for i, lang in enumerate(("en", "es", "fr", "it"))]
+    labels = spark.createDataFrame([(r[0], 1) for r in good], "doc_id bigint, quality int")
+    got = quality.judge(spark.createDataFrame([*good, *bad], SCHEMA), labels).collect()
+    assert sorted(r.doc_id for r in got if "symbol_share" in r.rejected_by) == [1000, 1001, 1002, 1003]
+    assert sum(r.doc_id < 1000 and not r.kept for r in got) <= 0.04 * len(good)
+
+
 def test_piece_counts_equal_greedy_matching(docs, tmp_path):
     r = random.Random(7)
     vocabulary = {bytes([i]) for i in range(256)} | {b" a", b"ab", b"abc", b"bcd", b"abcde", b" ab"}
