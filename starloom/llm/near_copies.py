@@ -4,9 +4,10 @@ The join follows chosen paths.  A run puts every set into a bucket by a
 token sampled from it: the token with the smallest value under the run's
 hash function, which two sets share with a probability equal to their
 similarity.  Buckets that are still large are split again by further sampled
-tokens; small ones are compared by brute force, on the whole sets.  Runs
-repeat until a pair at the threshold is missed with a chance of about
-``0.2 ** RUNS``.  Buckets that stay large after all splits, such as those of
+tokens; small ones are compared by brute force, on the whole sets.  Every
+split makes it likelier that a pair is parted, so sets with a bucket that was
+split take part in :data:`MOST_RUNS` runs, until a pair at the threshold is missed with a
+chance of about ``0.2 ** RUNS`` whatever the size of its buckets.  Buckets that stay large after all splits, such as those of
 many near copies of one text, are compared in blocks by several tasks, so
 nothing is left out.
 
@@ -17,6 +18,7 @@ of partners and the smallest text it is connected to.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,14 +32,17 @@ from starloom.llm.components import connected_components
 from starloom.session import materialize
 
 WORDS = 5
+#: Runs of every set.
 RUNS = 8
 LEVELS = 4
+#: Runs that find a pair as surely when it must share a token at every level.
+MOST_RUNS = math.ceil(RUNS * math.log(0.2) / math.log(1 - 0.8 ** LEVELS))
 #: A bucket is compared at once up to this many sets and this many shingles.
 SETS, SHINGLES = 1024, 4_000_000
 REMEMBERED = 400_000
 
 _rng = np.random.default_rng(5)
-_FACTORS = _rng.integers(1, 2**63, RUNS * LEVELS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = _rng.integers(1, 2**63, MOST_RUNS * LEVELS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = _rng.integers(1, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -65,17 +70,18 @@ def shingles(raw: bytes | None, hashes: dict[bytes, int] | None = None) -> np.nd
     return np.unique((total * _MIX >> np.uint64(32)).astype(np.uint32))
 
 
-def paths(values: np.ndarray) -> np.ndarray:
-    """For each run, the keys of the buckets that the set enters as its path grows: (RUNS, LEVELS) bigints."""
-    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
+def paths(values: np.ndarray, first: int = 0, runs: int = RUNS) -> np.ndarray:
+    """For ``runs`` runs from ``first`` on, the keys of the buckets that the set enters: (runs, LEVELS) bigints."""
+    factors = _FACTORS[first * LEVELS:(first + runs) * LEVELS]
+    least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(values), 4096):
         x = values[at:at + 4096].astype(np.uint64) + np.uint64(1)
         x = x * _MIX
         x ^= x >> np.uint64(31)
-        least = np.minimum(least, (x[:, None] * _FACTORS).min(axis=0))
-    tokens = least.reshape(RUNS, LEVELS)
-    key = np.arange(1, RUNS + 1, dtype=np.uint64) * _MIX
-    out = np.empty((RUNS, LEVELS), np.uint64)
+        least = np.minimum(least, (x[:, None] * factors).min(axis=0))
+    tokens = least.reshape(runs, LEVELS)
+    key = np.arange(first + 1, first + runs + 1, dtype=np.uint64) * _MIX
+    out = np.empty((runs, LEVELS), np.uint64)
     for level in range(LEVELS):
         key = (key ^ tokens[:, level]) * _MIX
         key ^= key >> np.uint64(32)
@@ -105,17 +111,16 @@ def _shingle_table(docs: DataFrame, key: str, text: str) -> DataFrame:
     return map_batches(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), run, schema)
 
 
-def _buckets(texts: DataFrame) -> DataFrame:
-    """The last bucket of every text in every run, if others share it: ``(row, run, bucket, parts, is_new)``.
+def _last_buckets(texts: DataFrame, first: int = 0) -> tuple[DataFrame, DataFrame | None]:
+    """The last bucket of every text in every run, if others share it, and the texts with a bucket that was split.
 
-    ``parts`` is the number of blocks that a bucket is compared in.  A bucket
-    with the same members as one of an earlier run is not new, and comparing
-    it again would find nothing more.
+    The paths in ``texts`` belong to the runs from ``first`` on.  ``parts`` is
+    the number of blocks that a bucket is compared in.
     """
     levels = [f"k{i}" for i in range(LEVELS)]
     todo = texts.select("row", "n", F.posexplode(F.arrays_zip(*levels)).alias("run", "k")).select(
-        "row", "n", "run", *[f"k.{k}" for k in levels])
-    found = None
+        "row", "n", (F.col("run") + first).alias("run"), *[f"k.{k}" for k in levels])
+    found = split = None
     for level in levels:
         shared = (todo.groupBy(F.col(level).alias("bucket")).agg(F.count(F.lit(1)).alias("_sets"),
                                                                  F.sum("n").alias("_shingles")).where("_sets > 1"))
@@ -128,6 +133,33 @@ def _buckets(texts: DataFrame) -> DataFrame:
         todo = todo.where("parts > 1").drop("bucket", "parts")
         if last or not todo.limit(1).count():
             break
+        if split is None:
+            split = todo.select("row").distinct()
+    return found, split
+
+
+def _more_paths(texts: DataFrame) -> DataFrame:
+    """Paths for the runs after the first :data:`RUNS`."""
+
+    def run(batches):
+        for b in batches:
+            keys = [paths(np.frombuffer(s, np.uint32), RUNS, MOST_RUNS - RUNS) for s in b["set"]]
+            yield {"row": b["row"], "n": b["n"], **{f"k{i}": [k[:, i].tolist() for k in keys] for i in range(LEVELS)}}
+
+    return map_batches(texts.select("row", "n", "set"), run,
+                       "row bigint, n bigint, " + ", ".join(f"k{i} array<bigint>" for i in range(LEVELS)))
+
+
+def _buckets(texts: DataFrame) -> DataFrame:
+    """The buckets that every text is compared in: ``(row, run, bucket, parts, is_new)``.
+
+    A bucket with the same members as one of an earlier run is not new, and
+    comparing it again would find nothing more.
+    """
+    found, split = _last_buckets(texts.drop("set"))
+    if split is not None:
+        more = materialize(_more_paths(texts.join(split, "row", "left_semi")), "more-paths")
+        found = found.union(_last_buckets(more, RUNS)[0])
     members = found.groupBy("run", "bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("row")).alias("a"),
                                                  F.bit_xor(F.xxhash64("row", F.lit(1))).alias("b"))
     new = members.groupBy("n", "a", "b").agg(F.min(F.struct("run", "bucket")).alias("first")).select("first.*")
@@ -225,12 +257,12 @@ def join_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     texts = some.groupBy("digest").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"))
     texts = materialize(texts, "texts")
     distinct = table.join(texts.select("row"), "row", "left_semi")
-    buckets = _buckets(distinct.select("row", "n", *[f"k{i}" for i in range(LEVELS)]))
+    buckets = _buckets(distinct.select("row", "n", "set", *[f"k{i}" for i in range(LEVELS)]))
 
     by_run = F.map_from_entries(F.collect_list(F.struct("run", F.struct("bucket", "parts", "is_new"))))
     members = (buckets.groupBy("row").agg(by_run.alias("found")).join(texts.select("row", "copies"), "row")
                .join(table.select("row", "set"), "row"))
-    bucket_of = F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)),
+    bucket_of = F.transform(F.sequence(F.lit(0), F.lit(MOST_RUNS - 1)),
                             lambda r: F.coalesce(F.try_element_at("found", r)["bucket"], F.lit(0)))
     members = (members.withColumn("buckets", bucket_of).select("*", F.explode("found").alias("run", "b")).where("b.is_new")
                .withColumn("part", F.pmod(F.xxhash64("row"), F.col("b.parts")).cast("int"))

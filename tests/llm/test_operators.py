@@ -137,6 +137,18 @@ def test_near_copies_join_one_class(docs, empty):
     assert near_copies.one_of_each(docs).count() == 7 and near_copies.join_near_copies(empty).count() == 0
 
 
+def test_pairs_at_the_threshold_are_found_in_split_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "SETS", 1)
+    rows = []
+    for i in range(400):
+        # Invented pairs: 10 of 90 shingles differ, which is a similarity of exactly 0.8.
+        words = sentence(i, 94).split()
+        other = [*words[:30], "changed", *words[31:60], "changed", *words[61:]]
+        rows += [(2 * i, " ".join(words), "en", "a", ""), (2 * i + 1, " ".join(other), "en", "a", "")]
+    got = near_copies.join_near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r.doc_id for r in got if r.n_links != 1 or r.class_id != r.doc_id // 2 * 2] == []
+
+
 def test_leaks_are_found_word_for_word_and_reworded(spark, empty):
     items = [(i, sentence(100 + i, 30)) for i in range(12)]
     reworded = items[3][1].split()
