@@ -5,8 +5,10 @@ outside them are labelled ordinary.  A bounded sample of each (the
 ``sample`` smallest by hash over all texts, so it does not depend on how
 the table is partitioned) trains one probabilistic automaton per class.
 Every candidate word of every text is then scored by how much likelier its
-format is as a credential, against a cutoff halfway between the highest
-held-out ordinary word and the median held-out credential.
+format is as a credential, against a cutoff halfway between a high quantile of
+the held-out ordinary words and the median held-out credential.  Credentials
+that the patterns miss are among the words labelled ordinary, so words that
+score like credentials are left out of the examples and the automata fitted anew.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}+")
 _LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+")
 LEAST_EXAMPLES = 20
+#: The cutoff looks at this quantile of the ordinary scores, so a few credentials among them do not lift it.
+ORDINARY_QUANTILE = 0.98
+#: Fits at most; each leaves out the words that score at least half as high as the median credential.
+FITS = 10
 
 #: Symbols of the automata: digits, letters that hexadecimal numbers use, other letters, signs.
 _CLASSES = str.maketrans({c: s for chars, s in (
@@ -113,9 +119,15 @@ def fit_formats(examples: dict[str, list[str]]) -> FormatModel | None:
     secret, ordinary = examples["secret"], examples["ordinary"]
     if len(secret) < LEAST_EXAMPLES:
         return None
-    model = FormatModel(*(infer(w.translate(_CLASSES) for w in words[::2]) for words in (secret, ordinary)), 0.0)
-    typical = median(map(model.score, secret[1::2]))
-    model.cutoff = max(0.25, (max(map(model.score, ordinary[1::2]), default=0.0) + typical) / 2)
+    for _ in range(FITS):
+        model = FormatModel(*(infer(w.translate(_CLASSES) for w in words[::2]) for words in (secret, ordinary)), 0.0)
+        typical = median(map(model.score, secret[1::2]))
+        rest = [w for w in ordinary if typical <= 0 or model.score(w) < typical / 2]
+        if len(rest) in (0, len(ordinary)):
+            break
+        ordinary = rest
+    scores = sorted(map(model.score, ordinary[1::2])) or [0.0]
+    model.cutoff = max(0.25, (scores[int(ORDINARY_QUANTILE * (len(scores) - 1))] + typical) / 2)
     return model
 
 

@@ -79,6 +79,17 @@ def test_secrets_are_found_by_pattern_and_by_format(spark, empty):
     assert credentials.find_secrets(empty).count() == 0
 
 
+def test_credentials_among_ordinary_words_do_not_hide_their_kind():
+    r = random.Random(8)
+    # Invented tokens and words; one in twenty words labelled ordinary is a token.
+    token = lambda: "".join(r.choice("ABCDEFGHIJKLMNOPabcdefghijklmnop0123456789") for _ in range(r.randint(20, 40)))
+    word = lambda: "".join(r.choice(("the", "er", "on", "tion", "an", "he", "ly", "ble")) for _ in range(8))
+    model = credentials.fit_formats({"secret": [token() for _ in range(600)],
+                                     "ordinary": [token() if i % 20 in (3, 10) and i % 40 < 20 else word() for i in range(600)]})
+    assert sum(model.score(token()) >= model.cutoff for _ in range(500)) > 450
+    assert not any(model.score(word()) >= model.cutoff for _ in range(500))
+
+
 def test_repeated_words_equal_brute_force():
     r = random.Random(6)
     for _ in range(500):
