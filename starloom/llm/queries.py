@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
+    clustering,
     credentials,
     decontamination,
+    html,
     language_model,
     mixing,
     near_copies,
@@ -71,3 +73,13 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return urls.judge_urls(load_table(spark, tables_dir, "pages"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, notices and comments."""
+    return html.extract_text(load_table(spark, tables_dir, "pages"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding and how tight the clusters are."""
+    return clustering.cluster_vectors(load_table(spark, tables_dir, "embeddings"))
