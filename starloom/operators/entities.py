@@ -7,10 +7,12 @@ lines.  Order items keep every line, repeated exports included.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions import format_by_year, parse_export_time, split_street, try_parse_export_time
+from starloom.functions import format_by_year, normalize_mixed_date, parse_export_time, split_street, try_parse_export_time
 from starloom.operators.emails import first_customers, generate_emails
 from starloom.operators.relational import first_per_key
 from starloom.schema import ENTITY_COLUMNS
@@ -143,3 +145,46 @@ def assemble_lines(ent: dict[str, DataFrame]) -> DataFrame:
         "order_item_id", "order_id", F.col("_cid").alias("customer_id"), "customer_segment",
         "customer_city", "product_card_id", "category_name", "department_name", "market",
         "shipping_mode")
+
+
+def lines_of_staging(staged: dict[str, DataFrame], sparse: Collection[tuple[str, str]] = ()) -> DataFrame:
+    """Order lines as the warehouse loads them, joined from the nine staging tables.
+
+    Joins follow :func:`assemble_lines`.  An item whose order, customer or
+    product was rejected stays, with NULLs in their columns.  Empty texts
+    count as NULL.  Columns named in ``sparse`` as (staging table, column)
+    stay empty.  ``order_time`` and ``shipping_time`` come typed, and the late
+    flag is left to the shipment dimension.
+    """
+
+    def table(name: str, *columns: str) -> DataFrame:
+        kinds = dict(staged[name].dtypes)
+        return staged[name].select(*[
+            (F.lit(None).cast(kinds[c]) if (name, c) in sparse else
+             F.nullif(F.col(c), F.lit("")) if kinds[c] == "string" else F.col(c)).alias(c) for c in columns])
+
+    items = table("stg_order_items", "order_item_id", "order_id", "product_id_rfid", "order_item_quantity",
+                  "order_item_discount", "order_item_total", "order_profit_per_order", "product_price_before_discount")
+    # Exports of the same line are equal; a hash tells them apart from others in the same way at any time.
+    items = (items.withColumn("src_row", F.xxhash64(*items.columns))
+             .withColumn("sales_amount", F.col("product_price_before_discount") * F.col("order_item_quantity"))
+             .withColumnRenamed("product_id_rfid", "product_card_id"))
+    orders_ = table("stg_order", "order_id", "order_customer_id", "order_date").select(
+        "order_id", F.col("order_customer_id").alias("customer_id"),
+        normalize_mixed_date(F.col("order_date")).cast("timestamp_ntz").alias("order_time"))
+    customers_ = table("stg_customer", "customer_id", "customer_first_name", "customer_last_name", "customer_segment")
+    homes = table("stg_customer_address", "customer_id", "customer_street_name", "customer_house_number",
+                  "customer_city", "customer_state", "customer_country", "customer_zipcode")
+    products_ = table("stg_product", "product_card_id", "category_id", "product_name", "product_price",
+                      "product_status")
+    categories_ = table("stg_category", "category_id", "category_name", "department_id")
+    departments_ = table("stg_department", "department_id", "department_name")
+    places = table("stg_order_address", "order_id", "order_city", "order_state", "order_country", "order_region",
+                   "market")
+    shipments_ = table("stg_shipment", "order_id", "shipping_mode", "delivery_status", "shipping_date")
+    return (items.join(orders_, "order_id", "left").join(customers_.join(homes, "customer_id", "left"),
+                                                         "customer_id", "left")
+            .join(products_.join(categories_, "category_id", "left").join(departments_, "department_id", "left"),
+                  "product_card_id", "left")
+            .join(places, "order_id", "left")
+            .join(shipments_.withColumnRenamed("shipping_date", "shipping_time"), "order_id", "left"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +13,18 @@ from starloom.operators.completions import (
     COMPLETE, CREATE, HOURS, KEY, apply_completions, latest_completions, orphan_feed_ids,
 )
 from starloom.operators.relational import distinct_lines, lookup_key, lookup_version, translate_geography
-from starloom.session import guard_union_partitioning, materialize
-from starloom.sources.versioned import committed_loads, new_load_id
+from starloom.session import guard_union_partitioning
+from starloom.sources.snapshots import Piece, TableSet, month_name
 
 LOCATION_COLUMNS = ["order_city", "order_state", "order_country", "order_region", "market"]
 MEASURES = ["order_item_quantity", "sales_amount", "order_item_discount", "order_item_total",
             "order_profit_per_order"]
 FACT_COLUMNS = ["order_item_id", "order_id", "customer_sk", "product_sk", "location_sk", "shipment_sk",
                 "order_date_key", "shipping_date_key", *MEASURES, CREATE, COMPLETE, HOURS]
+FACT = "fact_order_item"
 PARTITION = "order_month"
+#: A month in more folders than this is written anew.
+MOST_PIECES = 8
 
 
 def load_fact(order_lines: DataFrame, names: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
@@ -26,16 +32,22 @@ def load_fact(order_lines: DataFrame, names: DataFrame, dim_customer: DataFrame,
     """One fact row per distinct order line with dimension keys, date keys and measures.
 
     Type 2 dimensions are looked up as of the order day; location and
-    shipment by their attributes with NULLs equal.  Any miss gives -1.
+    shipment by their attributes with NULLs equal.  Any miss gives -1.  Times
+    are ``order_time`` and ``shipping_time`` if the lines have them, else they
+    are read from the exported texts, and an unreadable order date fails the
+    job.  A line without an order day takes the current versions.
     """
-    need = ["src_row", "order_item_id", "order_id", "customer_id", "product_card_id", "order_date",
-            "shipping_date", "shipping_mode", "delivery_status", *LOCATION_COLUMNS, *MEASURES]
+    if "order_time" not in order_lines.columns:
+        order_lines = (order_lines.withColumn("order_time", parse_export_time(F.col("order_date")))
+                       .withColumn("shipping_time", try_parse_export_time(F.col("shipping_date"))))
+    need = ["src_row", "order_item_id", "order_id", "customer_id", "product_card_id", "order_time",
+            "shipping_time", "shipping_mode", "delivery_status", *LOCATION_COLUMNS, *MEASURES]
     lines = distinct_lines(order_lines.select(*need))
     lines = translate_geography(lines, names)
-    lines = (lines.withColumn(CREATE, parse_export_time(F.col("order_date")))
-             .withColumn("_ship_time", try_parse_export_time(F.col("shipping_date"))))
-    lines = lookup_version(lines, dim_customer, "customer_id", F.col(CREATE), "customer_sk")
-    lines = lookup_version(lines, dim_product, "product_card_id", F.col(CREATE), "product_sk")
+    lines = lines.withColumnRenamed("order_time", CREATE).withColumnRenamed("shipping_time", "_ship_time")
+    day = F.coalesce(F.to_date(CREATE), F.lit("9999-12-31").cast("date"))
+    lines = lookup_version(lines, dim_customer, "customer_id", day, "customer_sk")
+    lines = lookup_version(lines, dim_product, "product_card_id", day, "product_sk")
     lines = lookup_key(lines, dim_location, LOCATION_COLUMNS, "location_sk")
     lines = lookup_key(lines, dim_shipment, ["shipping_mode", "delivery_status"], "shipment_sk")
     return lines.select(
@@ -51,71 +63,49 @@ def with_partition(fact: DataFrame) -> DataFrame:
     return fact.withColumn(PARTITION, F.date_format(F.col(CREATE), "yyyy-MM"))
 
 
-def write_fact(fact: DataFrame, path: str) -> str:
-    """Store the fact partitioned by order month.
-
-    The ``rebalance`` hint hashes rows by month and lets adaptive execution
-    split a month that holds a large share of the rows into several write
-    tasks (and merge small ones), without a sampling pass over the input.
-    """
-    df = with_partition(fact).hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, KEY)
-    df.write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
-    return path
+def read_fact(tables: TableSet) -> DataFrame:
+    return tables.read(FACT).select(*FACT_COLUMNS)
 
 
-def read_months(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fact with its month: each month from the latest finished update that rewrote it."""
-    frames, taken = [], []
-    for folder in reversed(committed_loads(spark, f"{path}_updates")):
-        update = spark.read.parquet(folder)
-        months = [r[0] for r in update.select(PARTITION).distinct().collect() if r[0] not in taken]
-        if months:
-            frames.append(update.where(F.col(PARTITION).isin(months)))
-            taken += months
-    loaded = spark.read.parquet(path)
-    fact = loaded.where(~F.col(PARTITION).isin(taken)) if taken else loaded
-    for frame in frames:
-        fact = fact.unionByName(frame)
-    return fact
+def months_of(rows: DataFrame) -> list[str]:
+    """The months that ``rows`` stand in; the calendar bounds their number."""
+    return [month_name(r[0]) for r in rows.select(PARTITION).distinct().collect()]
 
 
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    return read_months(spark, path).select(*FACT_COLUMNS)
+def add_rows(tables: TableSet, rows: DataFrame) -> list[Piece]:
+    """The folders of the fact with ``rows``, none of them stored yet, added to their months.
 
+    Months keep the folders they have.  One that would have more than
+    :data:`MOST_PIECES` is written anew as one, so readers open a bounded
+    number of folders however many loads there were.
+    """
+    pieces = [*tables.of(FACT), *tables.write(FACT, with_partition(rows), PARTITION)]
+    crowded = {m for m, n in Counter(p.month for p in pieces).items() if n > MOST_PIECES}
+    if crowded:
+        whole = tables.draft({FACT: pieces}).read(FACT, crowded)
+        pieces = [p for p in pieces if p.month not in crowded] + tables.write(FACT, whole, PARTITION)
+    return pieces
 
-def append_fact(spark: SparkSession, fact_path: str, rows: DataFrame) -> None:
-    """Add ``rows``, none of them stored yet, to the stored fact.
 
-    The months that receive rows are written whole to a new folder, which
-    readers use once it is marked as finished; other months stay untouched.
-    """
-    rows = materialize(with_partition(rows), "new-fact-rows")
-    months = [r[0] for r in rows.select(PARTITION).distinct().collect()]
-    if months:
-        stored = read_months(spark, fact_path).where(F.col(PARTITION).isin(months))
-        (stored.unionByName(rows).hint("rebalance", PARTITION).write.mode("errorifexists").partitionBy(PARTITION)
-         .parquet(f"{fact_path}_updates/{new_load_id()}"))
+def replace_months(tables: TableSet, months: Collection[str], rows: DataFrame) -> list[Piece]:
+    """The folders of the fact with all of ``months`` replaced by ``rows``."""
+    return [p for p in tables.of(FACT) if p.month not in months] + tables.write(FACT, rows, PARTITION)
 
 
-def update_completions(spark: SparkSession, fact_path: str, feed: DataFrame) -> DataFrame:
+def update_completions(spark: SparkSession, warehouse_dir: str, feed: DataFrame) -> DataFrame:
     """Apply the feed to the stored fact, rewriting only months that hold changed rows.
 
-    Changed rows are those whose completion time moves forward.  The touched
-    months are written once, grouped by month, to a new folder beside the
-    fact.  Readers use it only after Spark has marked it as finished, so a
-    stop at any moment leaves the fact as it was, and the rerun does the
-    whole update.  No file is ever replaced.  Returns the feed ids that match
-    no fact row.
+    Changed rows are those whose completion time moves forward.  A stop at any
+    moment leaves the fact as it was, and the rerun does the whole update.
+    Returns the feed ids that match no fact row.
     """
     guard_union_partitioning(spark)
-    stored = read_months(spark, fact_path)
+    tables = TableSet.latest(spark, warehouse_dir)
+    stored = tables.read(FACT)
     latest = latest_completions(feed).withColumnRenamed(COMPLETE, "_feed_time")
-    changed = (stored.select(KEY, PARTITION, COMPLETE).join(latest, KEY)
-               .where(F.col(COMPLETE).isNull() | (F.col("_feed_time") > F.col(COMPLETE))))
-    # The touched months are few (bounded by the calendar), so they become a partition filter.
-    months = [r[0] for r in changed.select(PARTITION).distinct().collect()]
+    months = months_of(stored.select(KEY, PARTITION, COMPLETE).join(latest, KEY)
+                       .where(F.col(COMPLETE).isNull() | (F.col("_feed_time") > F.col(COMPLETE))))
     if months:
-        updated = apply_completions(stored.where(F.col(PARTITION).isin(months)), feed)
-        (updated.hint("rebalance", PARTITION).write.mode("errorifexists").partitionBy(PARTITION)
-         .parquet(f"{fact_path}_updates/{new_load_id()}"))
+        updated = apply_completions(tables.read(FACT, months), feed)
+        tables.commit({FACT: replace_months(tables, months, updated)})
     return orphan_feed_ids(feed, stored.select(KEY))

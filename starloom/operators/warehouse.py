@@ -26,17 +26,20 @@ PRODUCT_CARRY = ["category_id", "category_name", "department_id", "department_na
 
 
 def _customer_rows(df: DataFrame) -> DataFrame:
-    """Strip the segment and split the street into name and house number."""
+    """Strip the segment and split the street into name and house number, unless it comes split."""
+    df = df.withColumn("customer_segment", strip(F.col("customer_segment")))
+    if "customer_street" not in df.columns:
+        return df
     parts = split_street(F.col("customer_street"))
-    return (df.withColumn("customer_segment", strip(F.col("customer_segment")))
+    return (df
             .withColumn("customer_street_name", parts["street_name"])
             .withColumn("customer_house_number", parts["house_number"]))
 
 
 def customer_dimension(order_lines: DataFrame) -> DataFrame:
     """First load: one open version per customer from its first line."""
-    raw = [c for c in CUSTOMER_COLUMNS if c not in ("customer_street_name", "customer_house_number")]
-    first = first_per_key(order_lines.select("src_row", *raw, "customer_street"), ["customer_id"])
+    columns = [c for c in [*CUSTOMER_COLUMNS, "customer_street"] if c in order_lines.columns]
+    first = first_per_key(order_lines.select("src_row", *columns), ["customer_id"])
     return dim.initial_versions(_customer_rows(first), "customer_id", "customer_sk", CUSTOMER_COLUMNS)
 
 
@@ -71,24 +74,23 @@ def add_unknown(dimension: DataFrame, first: DataFrame, key: str, sk: str) -> Da
 
 
 def location_members(order_lines: DataFrame, names: DataFrame) -> DataFrame:
-    """Lines with translated destination, with the order time, for the location dimension."""
-    lines = order_lines.select(*LOCATION_COLUMNS, "order_date")
-    return translate_geography(lines, names).withColumn("order_time", parse_export_time(F.col("order_date")))
+    """The translated destination of every line."""
+    return translate_geography(order_lines.select(*LOCATION_COLUMNS), names)
 
 
 def append_locations(order_lines: DataFrame, names: DataFrame, before: dt.date) -> DataFrame:
     """Existing members are the destinations of orders before ``before``; the batch is all lines."""
     members = location_members(order_lines, names)
     # Compared as dates, so the cutoff never depends on the session time zone.
-    old = members.where(F.to_date("order_time") < F.lit(before))
-    old = old.select(*LOCATION_COLUMNS).distinct()
+    early = order_lines.where(F.to_date(parse_export_time(F.col("order_date"))) < F.lit(before))
+    old = location_members(early, names).distinct()
     existing = dim.assign_dense_keys_nulls_first(old, LOCATION_COLUMNS, "location_sk")
     return dim.append_members(existing, members, LOCATION_COLUMNS, "location_sk")
 
 
 def location_dimension(order_lines: DataFrame, names: DataFrame) -> DataFrame:
     """All distinct translated destinations, each with a key."""
-    members = location_members(order_lines, names).select(*LOCATION_COLUMNS).distinct()
+    members = location_members(order_lines, names).distinct()
     return dim.assign_dense_keys_nulls_first(members, LOCATION_COLUMNS, "location_sk")
 
 

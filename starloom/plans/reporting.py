@@ -20,12 +20,12 @@ def build_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Lines are added up per order first, so the cube multiplies orders and not lines.
     """
-    paths = stored_warehouse(spark, tables_dir)
-    lines = fx.read_fact(spark, paths["fact_order_item"]).withColumn("order_year", F.year(CREATE))
+    tables = stored_warehouse(spark, tables_dir)
+    lines = fx.read_fact(tables).withColumn("order_year", F.year(CREATE))
     for table, key, column in [("dim_location", "location_sk", "market"),
                                ("dim_customer", "customer_sk", "customer_segment"),
                                ("dim_product", "product_sk", "department_name")]:
-        lines = lines.join(spark.read.parquet(paths[table]).select(key, column), key, "left")
+        lines = lines.join(tables.read(table).select(key, column), key, "left")
     orders = lines.groupBy(*CUBE_COLUMNS, "order_id").agg(
         F.count("*").alias("lines"), F.sum("order_item_quantity").alias("quantity"),
         F.sum("order_item_total").alias("sales"), F.sum("order_profit_per_order").alias("profit"))
@@ -42,9 +42,9 @@ def open_order_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame
     A line raises the backlog on its first day and lowers it on the day it is
     completed; one running total per market over the calendar gives the rest.
     """
-    paths = updated_warehouse(spark, tables_dir)
-    places = spark.read.parquet(paths["dim_location"]).select("location_sk", "market")
-    lines = (fx.read_fact(spark, paths["fact_order_item"]).join(places, "location_sk", "left")
+    tables = updated_warehouse(spark, tables_dir)
+    places = tables.read("dim_location").select("location_sk", "market")
+    lines = (fx.read_fact(tables).join(places, "location_sk", "left")
              .select("market", F.to_date(CREATE).alias("created"), F.to_date(COMPLETE).alias("completed")))
     waits = F.col("completed").isNull() | (F.col("completed") > F.col("created"))
     one, zero = F.lit(1), F.lit(0)

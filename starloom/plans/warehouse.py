@@ -7,15 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions import elapsed_hours, late_flag, parse_export_time
+from starloom.functions import elapsed_hours, parse_export_time
 from starloom.operators import facts as fx
 from starloom.operators import warehouse as wh
 from starloom.operators.completions import COMPLETE, CREATE, HOURS, KEY
-from starloom.operators.dimensional import END, START, append_members, junk_dimension
-from starloom.operators.relational import (
-    distinct_lines, first_per_key, lookup_key, lookup_version, translate_geography,
-)
+from starloom.operators.dimensional import END, START, junk_dimension
+from starloom.operators.relational import first_per_key, lookup_key, lookup_version, translate_geography
+from starloom.plans.loads import load_lines
 from starloom.session import materialize, scratch_dir
+from starloom.sources.snapshots import TableSet
 from starloom.sources.tables import load_extract, load_table
 
 # The existing location dimension holds destinations of orders before this day.
@@ -61,47 +61,6 @@ def resolve_product_version_per_line(spark: SparkSession, tables_dir: str) -> Da
     return out.select("src_row", "product_card_id", F.col(START).alias("version_start"), "product_price")
 
 
-def load_next_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the following extract into the stored warehouse and show the versions that every fact row points to.
-
-    Change batches come first, then members not seen before, then the fact:
-    rows already stored keep their keys, and only order lines that are new are
-    added.
-    """
-    paths = stored_warehouse(spark, tables_dir)
-    names, lines = load_table(spark, tables_dir, "country_names"), load_table(spark, tables_dir, "next_order_lines")
-    old = {t: spark.read.parquet(p) for t, p in paths.items() if t.startswith("dim_")}
-    customers = materialize(wh.apply_customer_batch(
-        old["dim_customer"], load_table(spark, tables_dir, "customer_updates")), "customers-changed")
-    products = materialize(wh.apply_product_batch(
-        old["dim_product"], load_table(spark, tables_dir, "product_updates")), "products-changed")
-    customers = materialize(wh.add_unknown(customers, wh.customer_dimension(lines), "customer_id", "customer_sk"),
-                            "dim_customer")
-    products = materialize(wh.add_unknown(products, wh.product_dimension(lines), "product_card_id", "product_sk"),
-                           "dim_product")
-    places = materialize(append_members(old["dim_location"], wh.location_members(lines, names), fx.LOCATION_COLUMNS,
-                                        "location_sk").drop("is_new"), "dim_location")
-    shipments = materialize(append_members(old["dim_shipment"], lines, ["shipping_mode", "delivery_status"],
-                                           "shipment_sk").drop("is_new")
-                            .withColumn("late_delivery_risk", late_flag(F.col("delivery_status"))), "dim_shipment")
-    fact_path = paths["fact_order_item"]
-    known = fx.read_fact(spark, fact_path).select(KEY)
-    new = lines.where(F.col(KEY).isNotNull()).join(known, KEY, "left_anti")
-    fx.append_fact(spark, fact_path, fx.load_fact(new, names, customers, products, places, shipments))
-
-    need = ["src_row", KEY, "customer_id", "product_card_id"]
-    sources = [distinct_lines(df.select(*need)).drop("src_row").withColumn("loaded_from", F.lit(name))
-               for df, name in [(load_extract(spark, tables_dir), "order_lines"), (new, "next_order_lines")]]
-    fact = fx.read_fact(spark, fact_path).select(F.col(KEY).alias("_line"), "customer_sk", "product_sk")
-    joined = sources[0].unionByName(sources[1]).join(fact, F.col(KEY).eqNullSafe(F.col("_line")))
-    joined = joined.join(customers.select("customer_sk", F.col(START).alias("customer_version_start"),
-                                          "customer_segment"), "customer_sk", "left")
-    joined = joined.join(products.select("product_sk", F.col(START).alias("product_version_start"), "product_price"),
-                         "product_sk", "left")
-    return joined.select(KEY, "loaded_from", "customer_id", "customer_version_start", "customer_segment",
-                         "product_card_id", "product_version_start", "product_price")
-
-
 def customers_by_segment_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.segment_counts_as_of(apply_customer_changes(spark, tables_dir), SEGMENT_AS_OF_DATES)
 
@@ -152,63 +111,38 @@ def validate_customer_update_batch(spark: SparkSession, tables_dir: str) -> Data
     return wh.validate_customer_batch(load_table(spark, tables_dir, "customer_updates"), current)
 
 
-def build_warehouse(spark: SparkSession, order_lines: DataFrame, names: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the five dimensions, then the fact (partitioned by order month), under ``out_dir``.
+def stored_warehouse(spark: SparkSession, tables_dir: str) -> TableSet:
+    """Build the warehouse from the extract in a new folder."""
+    return load_lines(spark, scratch_dir(spark, "warehouse"), "extract", load_extract(spark, tables_dir),
+                      load_table(spark, tables_dir, "country_names"))
 
-    ``out_dir`` must be a new folder: nothing that already exists is replaced.
 
-    The fact is built from the dimensions as stored, so it only starts once
-    every dimension is complete.  Returns the table paths.
-    """
-    paths = {t: f"{out_dir}/{t}" for t in ["dim_customer", "dim_product", "dim_location", "dim_shipment",
-                                            "dim_date", "fact_order_item"]}
-    wh.customer_dimension(order_lines).write.mode("errorifexists").parquet(paths["dim_customer"])
-    wh.product_dimension(order_lines).write.mode("errorifexists").parquet(paths["dim_product"])
-    wh.location_dimension(order_lines, names).write.mode("errorifexists").parquet(paths["dim_location"])
-    junk_dimension(order_lines).write.mode("errorifexists").parquet(paths["dim_shipment"])
-    wh.date_dimension(spark).write.mode("errorifexists").parquet(paths["dim_date"])
-    d = {t: spark.read.parquet(p) for t, p in paths.items() if t.startswith("dim_")}
-    fact = fx.load_fact(order_lines, names, d["dim_customer"], d["dim_product"], d["dim_location"],
-                        d["dim_shipment"])
-    fx.write_fact(fact, paths["fact_order_item"])
-    return paths
-
-
-def stored_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, str]:
-    """Build the warehouse from the extract in a new folder and return the table paths."""
-    return build_warehouse(spark, load_extract(spark, tables_dir), load_table(spark, tables_dir, "country_names"),
-                           scratch_dir(spark, "warehouse"))
-
-
-def updated_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, str]:
-    """The stored warehouse after the completion feed; feed ids without a fact row are stored beside the fact."""
-    paths = stored_warehouse(spark, tables_dir)
-    fact_path = paths["fact_order_item"]
-    orphans = fx.update_completions(spark, fact_path, load_table(spark, tables_dir, "completions"))
-    orphans.write.mode("errorifexists").parquet(f"{fact_path}_unmatched_feed")
-    return paths
+def updated_warehouse(spark: SparkSession, tables_dir: str) -> TableSet:
+    """The stored warehouse after the completion feed; feed ids without a fact row are stored beside it."""
+    root = stored_warehouse(spark, tables_dir).root
+    orphans = fx.update_completions(spark, root, load_table(spark, tables_dir, "completions"))
+    orphans.write.mode("errorifexists").parquet(f"{root}/_unmatched_feed")
+    return TableSet.latest(spark, root)
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build every table, check the fact against the extract, then report each table's row count."""
-    paths = stored_warehouse(spark, tables_dir)
-    checks = materialize(reconcile(load_extract(spark, tables_dir), fx.read_fact(spark, paths["fact_order_item"])),
-                         "fact-checks")
+    tables = stored_warehouse(spark, tables_dir)
+    checks = materialize(reconcile(load_extract(spark, tables_dir), fx.read_fact(tables)), "fact-checks")
     failed = [r["check_name"] for r in checks.where(~F.col("passed")).collect()]
     if failed:
         raise ValueError(f"the loaded fact does not match the extract: {', '.join(failed)}")
-    counts = [(t, spark.read.parquet(p).count()) for t, p in paths.items()]
+    counts = [(t, tables.read(t).count()) for t in tables.tables()]
     return spark.createDataFrame(counts, "table_name string, rows long")
 
 
 def load_order_item_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fx.read_fact(spark, stored_warehouse(spark, tables_dir)["fact_order_item"])
+    return fx.read_fact(stored_warehouse(spark, tables_dir))
 
 
 def apply_completion_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the fact, apply the whole completion feed to the stored months, read it back."""
-    fact_path = updated_warehouse(spark, tables_dir)["fact_order_item"]
-    return fx.read_fact(spark, fact_path).select(KEY, CREATE, COMPLETE, HOURS)
+    return fx.read_fact(updated_warehouse(spark, tables_dir)).select(KEY, CREATE, COMPLETE, HOURS)
 
 
 def process_hour_problems(fact: DataFrame) -> DataFrame:
@@ -248,8 +182,7 @@ def reconcile(order_lines: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def reconcile_fact_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    paths = stored_warehouse(spark, tables_dir)
-    return reconcile(load_extract(spark, tables_dir), fx.read_fact(spark, paths["fact_order_item"]))
+    return reconcile(load_extract(spark, tables_dir), fx.read_fact(stored_warehouse(spark, tables_dir)))
 
 
 # The fact after the completion update, stated over the extract and the feed.
@@ -370,11 +303,10 @@ def star_sales_by_segment_market(spark: SparkSession, tables_dir: str) -> DataFr
     order day.
     """
     from starloom.operators.star import star_query
-    paths = stored_warehouse(spark, tables_dir)
-    fact = fx.read_fact(spark, paths["fact_order_item"])
-    dims = {"customer": (spark.read.parquet(paths["dim_customer"]), "customer_sk"),
-            "location": (spark.read.parquet(paths["dim_location"]), "location_sk")}
-    return star_query(fact, dims, ["customer_segment", "market"], {
+    tables = stored_warehouse(spark, tables_dir)
+    dims = {"customer": (tables.read("dim_customer"), "customer_sk"),
+            "location": (tables.read("dim_location"), "location_sk")}
+    return star_query(fx.read_fact(tables), dims, ["customer_segment", "market"], {
         "lines": F.count("*"), "sales": F.sum("order_item_total"), "profit": F.sum("order_profit_per_order")})
 
 

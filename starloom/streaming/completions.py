@@ -19,10 +19,10 @@ from starloom.operators.facts import update_completions
 FEED_SCHEMA = f"{KEY} bigint, {COMPLETE} timestamp_ntz"
 
 
-def start_completion_stream(spark: SparkSession, feed_dir: str, fact_path: str, checkpoint: str,
+def start_completion_stream(spark: SparkSession, feed_dir: str, warehouse_dir: str, checkpoint: str,
                             unmatched_dir: str, files_per_batch: int = 1000,
                             available_now: bool = True) -> StreamingQuery:
-    """Start applying feed files under ``feed_dir`` to the fact stored at ``fact_path``.
+    """Start applying feed files under ``feed_dir`` to the fact of the warehouse in ``warehouse_dir``.
 
     Feed ids matching no fact row are written per micro-batch under
     ``unmatched_dir`` (a replayed batch replaces its own report).
@@ -32,7 +32,7 @@ def start_completion_stream(spark: SparkSession, feed_dir: str, fact_path: str,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        orphans = update_completions(s, fact_path, batch)
+        orphans = update_completions(s, warehouse_dir, batch)
         orphans.select(KEY).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(unmatched_dir)
 

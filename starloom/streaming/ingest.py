@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions import try_parse_export_time
@@ -20,6 +21,7 @@ from starloom.schema import EXTRACT_NAMES, EXTRACT_SCHEMA
 from starloom.sources.versioned import path_exists
 
 BATCH = "batch_id"
+_STORED = T.StructType([*EXTRACT_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -37,7 +39,8 @@ def start_extract_ingest(spark: SparkSession, source_dir: str, target: str, quar
         _write_batch(parsed.where(F.col("_t").isNull()).select(*EXTRACT_NAMES), quarantine, batch_id)
         fresh = first_per_key(parsed.where(F.col("_t").isNotNull()).select(*EXTRACT_NAMES), ["order_item_id"])
         if path_exists(s, target):
-            seen = s.read.parquet(target).where(F.col(BATCH) < batch_id).select("order_item_id")
+            # Batches without a readable line leave no file, so the columns are declared.
+            seen = s.read.schema(_STORED).parquet(target).where(F.col(BATCH) < batch_id).select("order_item_id")
             fresh = fresh.join(seen, "order_item_id", "left_anti")
         _write_batch(fresh, target, batch_id)
 
@@ -47,4 +50,4 @@ def start_extract_ingest(spark: SparkSession, source_dir: str, target: str, quar
 
 
 def ingested(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*EXTRACT_NAMES)
+    return spark.read.schema(_STORED).parquet(target).select(*EXTRACT_NAMES)

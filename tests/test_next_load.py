@@ -3,11 +3,11 @@
 import datetime as dt
 
 from starloom.operators import checks
-from starloom.plans import quality, warehouse
+from starloom.plans import loads, quality
 
 
 def test_next_extract_extends_the_fact_and_keeps_versions(spark, sf_dir, duck):
-    rows = [r.asDict() for r in warehouse.load_next_extract(spark, sf_dir).collect()]
+    rows = [r.asDict() for r in loads.load_next_extract(spark, sf_dir).collect()]
     old = {r[0] for r in duck.execute("SELECT DISTINCT order_item_id FROM order_lines").fetchall()}
     first = duck.execute("""SELECT order_item_id, customer_id, product_card_id, round(product_price, 2),
                                    strptime(order_date, '%m/%d/%Y %H:%M')::DATE FROM next_order_lines

@@ -8,29 +8,35 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import format_by_year, try_parse_export_time
 from starloom.operators.checks import duplicate_keys
 from starloom.operators.conform import conform
-from starloom.operators.facts import read_fact, update_completions, write_fact
+from starloom.operators.facts import FACT, read_fact, update_completions
 from starloom.operators.profile import length_distribution
 from starloom.plans import warehouse
 from starloom.session import checkpoint_root, scratch_dir
 from starloom.sources.files import write_delimited
+from starloom.sources.snapshots import TableSet
 from starloom.sources.versioned import committed_loads, read_current, refresh
-from tests.test_streaming import _fact
+from tests.test_streaming import store_fact
 
 
 def test_a_stopped_update_loses_no_fact_row(spark):
     path = scratch_dir(spark, "fact")
-    write_fact(_fact(spark), path)
-    before = sorted(map(tuple, read_fact(spark, path).collect()))
+
+    def stored():
+        return sorted(map(tuple, read_fact(TableSet.latest(spark, path)).collect()), key=repr)
+
+    tables = store_fact(spark, path)
+    before = stored()
     ids = [r[0] for r in before]
     feed = spark.createDataFrame([(ids[0], dt.datetime(2030, 1, 1)), (-5, None)],
                                  "order_item_id bigint, accm_txn_complete_time timestamp_ntz")
-    # What an update leaves that stopped before its marker: some files, no _SUCCESS.
-    spark.read.parquet(path).limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{path}_updates/00000000-stopped")
-    assert committed_loads(spark, f"{path}_updates") == []
-    assert sorted(map(tuple, read_fact(spark, path).collect())) == before
+    # What an update leaves that stopped before its marker was finished: new folders, a marker without _SUCCESS.
+    tables.write(FACT, tables.read(FACT).limit(1), "order_month")
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{path}/_loads/99999999-stopped")
+    assert len(committed_loads(spark, f"{path}/_loads")) == 1
+    assert stored() == before
     assert [r[0] for r in update_completions(spark, path, feed).collect()] == [-5]
-    after = {r.order_item_id: r.accm_txn_complete_time for r in read_fact(spark, path).collect()}
+    after = {r.order_item_id: r.accm_txn_complete_time for r in read_fact(TableSet.latest(spark, path)).collect()}
     assert sorted(after) == sorted(ids) and after[ids[0]] == dt.datetime(2030, 1, 1)
 
 

@@ -6,8 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from starloom.operators.completions import apply_completions
-from starloom.operators.facts import read_fact, write_fact
+from starloom.operators.facts import FACT, add_rows, read_fact
 from starloom.schema import EXTRACT_SCHEMA
+from starloom.sources.snapshots import TableSet
 from starloom.streaming.completions import start_completion_stream, unmatched_ids
 from starloom.streaming.ingest import ingested, start_extract_ingest
 
@@ -25,6 +26,12 @@ def _fact(spark):
               "accm_txn_complete_time timestamp_ntz, txn_process_time_hours long")
 
 
+def store_fact(spark, root):
+    """A warehouse that holds nothing but the small fact."""
+    tables = TableSet.latest(spark, root)
+    return tables.commit({FACT: add_rows(tables, _fact(spark))})
+
+
 FEED = [[(1, T(2015, 1, 1, 12, 0)), (2, T(2015, 2, 1, 9, 0))],
         [(1, T(2015, 1, 1, 11, 0)), (9, T(2015, 1, 1, 11, 0)), (3, None)],
         [(3, T(2015, 3, 2, 10, 0)), (1, T(2015, 1, 1, 12, 0))],
@@ -34,7 +41,7 @@ FEED = [[(1, T(2015, 1, 1, 12, 0)), (2, T(2015, 2, 1, 9, 0))],
 def test_completion_stream_restart_equals_batch(spark):
     base = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     fact_path, feed_dir, ckpt, unmatched = f"{base}/fact", f"{base}/feed", f"{base}/ckpt", f"{base}/unmatched"
-    write_fact(_fact(spark), fact_path)
+    store_fact(spark, fact_path)
     schema = "order_item_id long, accm_txn_complete_time timestamp_ntz"
     for i, rows in enumerate(FEED[:2]):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{feed_dir}/f{i}")
@@ -46,7 +53,7 @@ def test_completion_stream_restart_equals_batch(spark):
     start_completion_stream(spark, f"{feed_dir}/*", fact_path, ckpt, unmatched).awaitTermination()
     feed = spark.createDataFrame([r for rows in FEED for r in rows], schema)
     expected = sorted(tuple(r) for r in apply_completions(_fact(spark), feed).collect())
-    got = sorted(tuple(r) for r in read_fact(spark, fact_path).collect())
+    got = sorted(tuple(r) for r in read_fact(TableSet.latest(spark, fact_path)).collect())
     assert got == expected
     assert [r.order_item_id for r in unmatched_ids(spark, unmatched).collect()] == [9]
 
