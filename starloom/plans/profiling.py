@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,24 +127,26 @@ def profile_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Run the seven profile requests on every column of each table.
 
     Returns one long DataFrame per request, each with a ``table_name`` column
-    so that all tables land in one report per request.
+    so that all tables land in one report per request.  The values of all
+    tables are counted once and stored; five requests read those counts.
     """
-    out: dict[str, list[DataFrame]] = {k: [] for k in [
-        "null_ratio", "column_stats", "length_distribution", "value_distribution", "patterns",
-        "candidate_keys", "functional_dependencies"]}
-    for name, df in tables.items():
-        tag = F.lit(name).alias("table_name")
-        out["null_ratio"].append(pr.null_ratio(df).select(tag, "*"))
-        out["column_stats"].append(pr.column_stats(df).select(tag, "*"))
-        out["length_distribution"].append(pr.length_distribution(df).select(tag, "*"))
-        out["value_distribution"].append(pr.value_distribution(df, df.columns).select(tag, "*"))
-        out["patterns"].append(pr.pattern_profile(df).select(tag, "*"))
-        out["candidate_keys"].append(pr.candidate_keys(df).select(tag, "*"))
-        out["functional_dependencies"].append(pr.functional_dependencies(df).select(tag, "*"))
-    result = {}
-    for k, parts in out.items():
-        acc = parts[0]
-        for p in parts[1:]:
-            acc = acc.unionByName(p)
-        result[k] = acc
-    return result
+    counts = materialize(pr.count_values_of_tables(tables), "values-of-tables")
+    by = ["table_name", "column_name"]
+    text = counts.where("is_text")
+    empty = F.sum(F.when(F.col("value").isNull(), F.col("value_count")).otherwise(0))
+
+    def each(request) -> DataFrame:
+        return reduce(DataFrame.unionByName, [request(df).select(F.lit(name).alias("table_name"), "*")
+                                              for name, df in tables.items()])
+
+    return {
+        "null_ratio": counts.groupBy(*by).agg(empty.alias("null_count"),
+                                              (empty / F.sum("value_count")).alias("null_share")),
+        "column_stats": each(pr.column_stats),
+        "length_distribution": text.where("value IS NOT NULL").groupBy(*by, pr.trimmed_length("value").alias(
+            "length")).agg(F.sum("value_count").alias("value_count")),
+        "value_distribution": pr.frequent_values(counts, by),
+        "patterns": pr.common_patterns(text, by),
+        "candidate_keys": pr.near_keys(counts, by),
+        "functional_dependencies": each(pr.functional_dependencies),
+    }

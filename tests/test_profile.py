@@ -2,9 +2,11 @@
 
 from collections import Counter, defaultdict
 
+from starloom.operators import dependencies
 from starloom.operators import profile as pr
-from starloom.plans.profiling import store_without_redundant, store_without_sparse
+from starloom.plans.profiling import profile_tables, store_without_redundant, store_without_sparse
 from starloom.sources.tables import load_extract
+from tests.conftest import rows_of_spark
 
 
 def test_key_strength_counts_null_once(spark):
@@ -45,6 +47,23 @@ def test_dependencies_match_brute_force(spark, sf_dir):
                 assert (a, b) not in got, (a, b)
 
 
+def test_every_way_to_count_dependencies_agrees(spark, sf_dir, monkeypatch):
+    df = load_extract(spark, sf_dir).repartition(3)
+    at_once = sorted(map(tuple, pr.functional_dependencies(df).collect()))
+    assert len(at_once) > 200
+    monkeypatch.setattr(dependencies, "PART", 100)
+    monkeypatch.setattr(dependencies, "BLOCK", 300)
+    for heavy_rows, listed in ((10**9, 0), (10**9, 10**9), (50, 40)):
+        monkeypatch.setattr(dependencies, "HEAVY_ROWS", heavy_rows)
+        monkeypatch.setattr(dependencies, "LISTED", listed)
+        assert sorted(map(tuple, pr.functional_dependencies(df).collect())) == at_once
+
+
+def test_equal_zeros_are_one_value(spark):
+    df = spark.createDataFrame([(0.0,), (-0.0,), (1.0,)], "x double")
+    assert pr.candidate_keys(df, threshold=0.5).first()["duplicated_values"] == 1
+
+
 def test_redundant_columns_are_left_out(spark, sf_dir, tmp_path):
     df = load_extract(spark, sf_dir).select("delivery_status", "late_delivery_risk", "market")
     found = store_without_redundant(df, str(tmp_path / "lines"))
@@ -70,3 +89,17 @@ def test_shapes(spark):
     df = spark.createDataFrame([("AB-12 x",), ("ab-99 y\t z",), (None,)], "s string")
     got = {r.pattern: r.value_count for r in pr.pattern_profile(df).collect()}
     assert got == {"a-99 a": 1, "a-99 a a": 1}
+
+
+def test_shared_counts_give_the_single_profiles(spark, sf_dir):
+    lines = load_extract(spark, sf_dir)
+    tables = {"a": lines.select("order_item_id", "customer_city", "order_zipcode", "sales_amount"),
+              "b": lines.select("order_id", "customer_city", "order_date").limit(0), "c": lines.select("order_status")}
+    single = {"null_ratio": pr.null_ratio, "length_distribution": pr.length_distribution, "patterns": pr.pattern_profile,
+              "value_distribution": lambda df: pr.value_distribution(df, df.columns),
+              "candidate_keys": pr.candidate_keys}
+    reports = profile_tables(tables)
+    for request, profile in single.items():
+        found = rows_of_spark(reports[request])
+        for name in ("a", "c"):
+            assert [r[1:] for r in found if r[0] == name] == rows_of_spark(profile(tables[name])), (request, name)
