@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions import parse_export_time
 from starloom.operators import facts as fx
 from starloom.operators.completions import COMPLETE, CREATE
+from starloom.operators.rates import backed_off_rate
+from starloom.operators.relational import first_per_key
 from starloom.plans.analytics import DISTINCT_LINES_SQL, ORDER_TIME
 from starloom.plans.warehouse import APPLY_COMPLETION_FEED_SQL, stored_warehouse, updated_warehouse
 from starloom.session import materialize
-from starloom.sources.tables import load_extract
+from starloom.sources.tables import load_extract, load_table
 
 CUBE_COLUMNS = ["order_year", "market", "customer_segment", "department_name"]
 
@@ -67,6 +70,47 @@ def open_order_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame
             .select("market", "day", "created_lines", "completed_lines", "open_lines"))
 
 
+def orders_of_both_extracts(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Each order once, from its first line in the extract, or in the next one if the first lacks it.
+
+    ``is_next`` tells the orders that only the next extract has.
+    """
+    need = ["src_row", "order_id", *columns]
+    both = load_extract(spark, tables_dir).select(*need, F.lit(False).alias("is_next")).union(
+        load_table(spark, tables_dir, "next_order_lines").select(*need, F.lit(True).alias("is_next")))
+    return first_per_key(both, ["order_id"], ["is_next", "src_row"]).drop("src_row")
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order in each month from then on."""
+    orders = orders_of_both_extracts(spark, tables_dir, ["customer_id", "order_date"])
+    month = F.trunc(parse_export_time(F.col("order_date")), "month").alias("month")
+    # One row per customer and month: a customer with very many orders weighs no more than others.
+    active = materialize(orders.where("customer_id IS NOT NULL").select("customer_id", month).distinct(),
+                         "active-months")
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    counts = active.join(first, "customer_id").groupBy("cohort_month", "month").agg(F.count("*").alias("active"))
+    counts = materialize(counts, "cohorts")
+    last = counts.agg(F.max("month")).first()[0]
+    sizes = counts.where("month = cohort_month").select(
+        "cohort_month", F.col("active").alias("cohort_customers"),
+        F.explode(F.sequence("cohort_month", F.lit(last).cast("date"), F.expr("interval 1 month"))).alias("month"))
+    months = F.months_between("month", "cohort_month").cast("int")
+    return (sizes.join(counts, ["cohort_month", "month"], "left").select(
+        "cohort_month", months.alias("months_since"), "cohort_customers",
+        F.coalesce("active", F.lit(0)).cast("bigint").alias("active_customers"))
+        .withColumn("retention", F.col("active_customers") / F.col("cohort_customers")))
+
+
+def predict_late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each new order is to be delivered late, from what is known when it is placed."""
+    known = ["shipping_mode", "market", "order_region"]
+    orders = materialize(orders_of_both_extracts(spark, tables_dir, [*known, "delivery_status"]), "orders")
+    late = F.col("delivery_status") == "Late delivery"
+    rated = backed_off_rate(orders.where("NOT is_next"), late, orders.where("is_next").select("order_id", *known), known)
+    return rated.select("order_id", F.col("rate").alias("late_probability"))
+
+
 def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of products that share an order, and how much more often than chance they do (``lift``)."""
     lines = load_extract(spark, tables_dir).select("order_id", "product_card_id").where("order_id IS NOT NULL")
@@ -122,3 +166,18 @@ SELECT product_a, product_b, orders_together, na.orders AS orders_a, nb.orders A
        orders_together::DOUBLE * (SELECT count(DISTINCT order_id) FROM order_lines) / (na.orders * nb.orders) AS lift
 FROM t JOIN n na ON na.p = product_a JOIN n nb ON nb.p = product_b
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH o AS (SELECT customer_id, date_trunc('month', strptime(order_date, '%m/%d/%Y %H:%M'))::DATE AS month
+           FROM (SELECT *, 0 AS e FROM order_lines UNION ALL BY NAME SELECT *, 1 AS e FROM next_order_lines)
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY e, src_row) = 1),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM o GROUP BY 1),
+m AS (SELECT cohort_month, unnest(generate_series(cohort_month, (SELECT max(month) FROM o), INTERVAL 1 MONTH))::DATE
+             AS month, n FROM (SELECT cohort_month, count(*) AS n FROM c GROUP BY 1))
+SELECT m.cohort_month, CAST(date_diff('month', m.cohort_month, m.month) AS INTEGER) AS months_since,
+       m.n AS cohort_customers, count(DISTINCT a.customer_id) AS active_customers,
+       count(DISTINCT a.customer_id) / m.n AS retention
+FROM m LEFT JOIN (SELECT customer_id, month, cohort_month FROM o JOIN c USING (customer_id)) a
+  ON a.cohort_month = m.cohort_month AND a.month = m.month
+GROUP BY m.cohort_month, m.month, m.n
+"""
