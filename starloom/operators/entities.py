@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import format_by_year, normalize_mixed_date, parse_export_time, split_street, try_parse_export_time
 from starloom.operators.emails import first_customers, generate_emails
-from starloom.operators.relational import first_per_key
+from starloom.operators.relational import attach, first_per_key
 from starloom.schema import ENTITY_COLUMNS
 
 
@@ -43,9 +43,7 @@ def customers(order_lines: DataFrame, emails: DataFrame | None = None, with_emai
     if emails is None:
         emails = order_lines.select("customer_id", F.lit("").alias("customer_email")).limit(0)
     base = _first(order_lines, "customer_id", [c for c in cols if c != "customer_email"])
-    out = base.join(emails.withColumnRenamed("customer_email", "_email"), "customer_id", "left")
-    return out.select(*[F.coalesce(F.col("_email"), F.lit("")).alias(c) if c == "customer_email" else F.col(c)
-                        for c in cols])
+    return attach(base, emails, "customer_id", "customer_email", "").select(*cols)
 
 
 def customer_addresses(order_lines: DataFrame) -> DataFrame:

@@ -22,3 +22,28 @@ def star_query(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]], by: Sequ
         out = out.join(dim.select(key, *wanted), key, "left")
     grouped = out.rollup(*by) if rollup else out.groupBy(*by)
     return grouped.agg(*[expr.alias(name) for name, expr in measures.items()])
+
+
+def store_cells(facts: DataFrame, by: Sequence[str], measures: dict[str, Column], distinct: str, path: str,
+                precision: int = 14) -> str:
+    """Store one row per combination of ``by``: the sums of ``measures`` and a sketch of the distinct ``distinct``.
+
+    Sketches merge, so distinct counts of any coarser group follow from the
+    stored cells; ``precision`` 14 keeps them within about 2%.
+    """
+    cells = facts.groupBy(*by).agg(*[F.sum(m).alias(name) for name, m in measures.items()],
+                                   F.hll_sketch_agg(distinct, precision).alias("_distinct"))
+    cells.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def subtotals_of_cells(cells: DataFrame, by: Sequence[str], distinct: str) -> DataFrame:
+    """Every subtotal over ``by`` from stored cells, with the estimated distinct count as ``distinct``.
+
+    ``grouped_by`` names the columns that a row is grouped by.
+    """
+    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
+    sums = [F.sum(c).alias(c) for c in cells.columns if c not in (*by, "_distinct")]
+    return cells.cube(*by).agg(named.alias("grouped_by"), *sums, F.hll_sketch_estimate(
+        F.hll_union_agg("_distinct")).alias(distinct)).select(
+        "grouped_by", *by, distinct, *[c for c in cells.columns if c not in (*by, "_distinct")])

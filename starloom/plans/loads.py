@@ -60,8 +60,7 @@ def load_lines(spark: SparkSession, warehouse_dir: str, load: str, lines: DataFr
         changes[table] = tables.write(table, rows)
         return tables.draft(changes).read(table)
 
-    seen_customers = materialize(wh.customer_dimension(lines), "customers-seen")
-    seen_products = materialize(wh.product_dimension(lines), "products-seen")
+    seen_customers, seen_products = wh.customer_dimension(lines), wh.product_dimension(lines)
     customers = seen_customers if first else tables.read("dim_customer")
     products = seen_products if first else tables.read("dim_product")
     if customer_updates is not None:

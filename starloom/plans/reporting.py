@@ -10,26 +10,32 @@ from starloom.operators import facts as fx
 from starloom.operators.completions import COMPLETE, CREATE
 from starloom.operators.rates import backed_off_rate
 from starloom.operators.relational import first_per_key
+from starloom.operators.star import store_cells, subtotals_of_cells
 from starloom.plans.analytics import DISTINCT_LINES_SQL, ORDER_TIME
 from starloom.plans.warehouse import APPLY_COMPLETION_FEED_SQL, stored_warehouse, updated_warehouse
-from starloom.session import materialize
+from starloom.session import materialize, scratch_dir
+from starloom.sources.snapshots import TableSet
 from starloom.sources.tables import load_extract, load_table
 
 CUBE_COLUMNS = ["order_year", "market", "customer_segment", "department_name"]
 
 
-def build_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales by order year, market, customer segment and department, with every subtotal.
-
-    Lines are added up per order first, so the cube multiplies orders and not lines.
-    """
-    tables = stored_warehouse(spark, tables_dir)
+def cube_lines(tables: TableSet) -> DataFrame:
+    """The fact with the columns of the sales cube."""
     lines = fx.read_fact(tables).withColumn("order_year", F.year(CREATE))
     for table, key, column in [("dim_location", "location_sk", "market"),
                                ("dim_customer", "customer_sk", "customer_segment"),
                                ("dim_product", "product_sk", "department_name")]:
         lines = lines.join(tables.read(table).select(key, column), key, "left")
-    orders = lines.groupBy(*CUBE_COLUMNS, "order_id").agg(
+    return lines
+
+
+def build_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by order year, market, customer segment and department, with every subtotal.
+
+    Lines are added up per order first, so the cube multiplies orders and not lines.
+    """
+    orders = cube_lines(stored_warehouse(spark, tables_dir)).groupBy(*CUBE_COLUMNS, "order_id").agg(
         F.count("*").alias("lines"), F.sum("order_item_quantity").alias("quantity"),
         F.sum("order_item_total").alias("sales"), F.sum("order_profit_per_order").alias("profit"))
     named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_COLUMNS])
@@ -39,6 +45,20 @@ def build_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cube.select("grouped_by", *CUBE_COLUMNS, "orders", "lines", "quantity", "sales", "profit")
 
 
+def estimate_cube_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, sales and the estimated number of customers of every subtotal of the sales cube.
+
+    The cube's finest cells are stored with a sketch of their customers.  All
+    subtotals come from these cells, however many lines lie behind them.
+    """
+    tables = stored_warehouse(spark, tables_dir)
+    lines = cube_lines(tables).join(tables.read("dim_customer").select("customer_sk", "customer_id"), "customer_sk",
+                                    "left")
+    path = store_cells(lines, CUBE_COLUMNS, {"lines": F.lit(1), "sales": F.col("order_item_total")}, "customer_id",
+                       scratch_dir(spark, "sales-cells"))
+    return subtotals_of_cells(spark.read.parquet(path), CUBE_COLUMNS, "customers_estimate")
+
+
 def open_order_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines created, completed and still open at the end of each day, by market.
 

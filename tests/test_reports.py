@@ -96,3 +96,13 @@ def test_approximate_reports_within_their_bounds(spark, mid_dir, duck):
             low, high = sum(v < found for v in values), sum(v <= found for v in values)
             assert low - 0.01 * len(values) <= q * len(values) <= high + 0.01 * len(values)
     assert not hours
+
+
+def test_cells_give_the_customers_of_every_subtotal(spark, sf_dir, duck):
+    got = {r.grouped_by: r for r in reporting.estimate_cube_customers(spark, sf_dir).collect()
+           if r.grouped_by in ("", "market") and r.market in (None, "LATAM")}
+    for grouped_by, where in (("", "true"), ("market", "market = 'LATAM'")):
+        lines, customers = duck.execute(f"""SELECT count(*), count(DISTINCT customer_id) FROM (FROM order_lines
+            QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY src_row) = 1) WHERE {where}""").fetchone()
+        assert got[grouped_by].lines == lines
+        assert abs(got[grouped_by].customers_estimate - customers) <= max(1, 0.02 * customers)
