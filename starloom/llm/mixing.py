@@ -128,7 +128,10 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float
     ``docs`` with one of these names are replaced.
     """
     added = ["size", "source_size", "target", "taken", "passes", "part", "in_shards"]
-    rows = (docs.drop(*added).withColumn("size", word_count(F.col("text")))
+    # The caller's other columns travel as one, so that their names cannot meet those used here.
+    others = [c for c in docs.columns if c not in ("doc_id", "source", "text", *added)]
+    packed = F.struct(*[F.col(c) for c in others]) if others else F.lit(None)
+    rows = (docs.select("doc_id", "source", "text", packed.alias("_others")).withColumn("size", word_count(F.col("text")))
             .withColumn("_order", F.xxhash64(F.lit(seed), "doc_id", "text")).withColumn("_full", F.col("size") > 0))
     groups = ["source", "_full"]
     slim = materialize(rows.select(*groups, "size", "_order"), "mix-sizes")
@@ -165,14 +168,18 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float
             .join(starts, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("taken", F.col("passes") * F.col("size") + F.col("part"))
             .withColumn("in_shards", F.when(copies > 0, shard).otherwise(F.array().cast("array<int>")))
-            .select(*[c for c in docs.columns if c not in added], *added))
+            .select(*[F.col("_others")[c].alias(c) if c in others else F.col(c)
+                      for c in docs.columns if c not in added], *added))
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, shards: int = 8,
                     seed: int = 0) -> DataFrame:
     """The mix itself: one row per taken copy with the columns of ``docs`` and its ``mix_shard``.
 
-    At most one document of a source is cut, after the word that meets the target.
+    At most one document of a source is cut, after the word that meets the
+    target.  Every task shuffles what it holds of a shard, in a random but
+    repeatable order, so written files mix the sources.  NULL and empty texts
+    are never taken, and a ``mix_shard`` in ``docs`` is replaced.
     """
     # The text travels once, beside the other columns.
     others = [c for c in docs.columns if c not in ("text", "mix_shard")]
@@ -181,5 +188,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most:
     words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("part").cast("int"))
     is_cut = (F.col("copy") == F.col("passes")) & (F.col("part") < F.col("size"))
     text = F.when(is_cut, F.array_join(words, " ")).otherwise(F.col("text"))
+    order = F.xxhash64(F.lit(seed), F.lit("order"), "doc_id", "text", "copy")
+    copies = copies.sortWithinPartitions("mix_shard", order)
     return copies.select(*[(text if c == "text" else F.col("document")[c]).alias(c)
                            for c in docs.columns if c != "mix_shard"], "mix_shard")

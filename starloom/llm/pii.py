@@ -38,6 +38,8 @@ _AGAINST = re.compile(r"(?i)\b(isbn|order|invoice|version|part|serial|article)\b
 #: Score of a proposed span before its context is read; checksums have been passed by then.
 _START = {"iban": 0.8, "national_id": 0.4, "local_phone": 0.4}
 CONTEXT = 40
+#: No country's account numbers are shorter.
+SHORTEST_ACCOUNT = 15
 THRESHOLD = 0.6
 
 
@@ -58,6 +60,26 @@ def mod_97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def account_numbers(text: str) -> list[tuple[int, int]]:
+    """Spans of account numbers that pass their checksum.
+
+    Capitals or digits that follow the number look like more of it, so shorter
+    ends at a space are tried until the checksum passes.
+    """
+    found = []
+    m = _IBAN.search(text)
+    while m:
+        end = m.end()
+        while end - m.start() >= SHORTEST_ACCOUNT and not mod_97(text[m.start():end]):
+            end = text.rfind(" ", m.start(), end)
+        if end - m.start() >= SHORTEST_ACCOUNT:
+            found.append((m.start(), end))
+        else:
+            end = m.start() + 1
+        m = _IBAN.search(text, end)
+    return found
+
+
 def _small(part: str) -> bool:
     part = part.lstrip("0")
     return len(part) < 4 and int(part or 0) <= 255
@@ -84,12 +106,10 @@ def scored_spans(text: str) -> list[tuple[Span, float]]:
     """Proposed spans of the looser kinds with their scores after the context was read."""
     out = []
     for kind, pattern in (("iban", _IBAN), ("national_id", _NATIONAL_ID), ("local_phone", _LOCAL_PHONE)):
-        for m in pattern.finditer(text):
-            if kind == "iban" and not mod_97(m[0]):
-                continue
-            near = text[max(0, m.start() - CONTEXT):m.start()] + " | " + text[m.end():m.end() + CONTEXT]
+        for start, end in account_numbers(text) if kind == "iban" else (m.span() for m in pattern.finditer(text)):
+            near = text[max(0, start - CONTEXT):start] + " | " + text[end:end + CONTEXT]
             score = _START[kind] + 0.3 * bool(_FOR[kind].search(near)) - 0.3 * bool(_AGAINST.search(near))
-            out.append(((kind, *m.span()), round(score, 2)))
+            out.append(((kind, start, end), round(score, 2)))
     return out
 
 

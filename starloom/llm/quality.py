@@ -31,8 +31,6 @@ RULES = {"symbol_share": 10.0, "capital_share": 2.0, "repeat_share": 1.0, "line_
 #: Cutoffs that are tried, as steps of 1 / GRID from 1 downwards.
 GRID = 40
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-#: At most so many languages, those with most labelled documents, have a cutoff of their own.
-MAX_STRATA = 64
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -112,8 +110,10 @@ def fit_cutoffs(measures: DataFrame, labels: DataFrame, max_false_rejection: flo
     """
     good = labels.where("quality = 1").select("doc_id").where("doc_id IS NOT NULL").distinct()
     held = measures.join(good, "doc_id", "left_semi").withColumn("lang", F.coalesce("lang", F.lit("")))
-    largest = [r["lang"] for r in held.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_STRATA)
-               .collect()]
+    # Fewer good documents than this cannot certify anything, even if a rule rejects none of them.
+    enough = next(n for n in range(1, 10**6) if upper_bound(0, n, error / 2) <= max_false_rejection)
+    largest = [r["lang"] for r in held.groupBy("lang").count().where(F.col("count") >= enough)
+               .orderBy(F.desc("count"), "lang").collect()]
     stratum = F.when(F.col("lang").isin(largest), F.col("lang")) if largest else F.lit(None).cast("string")
     # A document breaks a rule at the cutoffs step / GRID for every step below its largest weighted measure * GRID.
     worst = F.least(F.lit(1.0), F.greatest(*[F.col(r) * weight for r, weight in RULES.items()]))
