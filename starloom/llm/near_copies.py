@@ -6,10 +6,12 @@ hash function, which two sets share with a probability equal to their
 similarity.  Buckets that are still large are split again by further sampled
 tokens; small ones are compared by brute force, on the whole sets.  Every
 split makes it likelier that a pair is parted, so sets with a bucket that was
-split take part in :data:`MOST_RUNS` runs, until a pair at the threshold is missed with a
-chance of about ``0.2 ** RUNS`` whatever the size of its buckets.  Buckets that stay large after all splits, such as those of
-many near copies of one text, are compared in blocks by several tasks, so
-nothing is left out.
+split take part in :data:`MOST_RUNS` runs, until a pair at the threshold is
+missed with a chance of about ``0.2 ** RUNS`` whatever the size of its
+buckets.  Many near copies of one text stay together whatever token is
+sampled.  A bucket that a further token would hardly part is therefore left
+whole, which saves its sets the further runs, and is compared in blocks by
+several tasks, so nothing is left out.
 
 Equal sets are joined first and travel as one.  Pairs are counted where
 they are found and never listed: a task reports, for each text, its number
@@ -39,6 +41,8 @@ LEVELS = 4
 MOST_RUNS = math.ceil(RUNS * math.log(0.2) / math.log(1 - 0.8 ** LEVELS))
 #: A bucket is compared at once up to this many sets and this many shingles.
 SETS, SHINGLES = 1024, 4_000_000
+#: A bucket is split only if that leaves less than this share of its pairs together.
+TOGETHER = 0.5
 REMEMBERED = 400_000
 
 _rng = np.random.default_rng(5)
@@ -121,16 +125,21 @@ def _last_buckets(texts: DataFrame, first: int = 0) -> tuple[DataFrame, DataFram
     todo = texts.select("row", "n", F.posexplode(F.arrays_zip(*levels)).alias("run", "k")).select(
         "row", "n", (F.col("run") + first).alias("run"), *[f"k.{k}" for k in levels])
     found = split = None
-    for level in levels:
-        shared = (todo.groupBy(F.col(level).alias("bucket")).agg(F.count(F.lit(1)).alias("_sets"),
-                                                                 F.sum("n").alias("_shingles")).where("_sets > 1"))
+    for level, below in zip(levels, [*levels[1:], levels[-1]]):
+        # Counted by the next token too, to know what a split would leave together.
+        next_ = todo.groupBy(F.col(level).alias("bucket"), F.col(below).alias("_below")).agg(
+            F.count(F.lit(1)).cast("double").alias("_sets"), F.sum("n").alias("_shingles"))
+        shared = next_.groupBy("bucket").agg(
+            F.sum("_sets").alias("_sets"), F.sum("_shingles").alias("_shingles"),
+            F.sum(F.col("_sets") * F.col("_sets")).alias("_pairs")).where("_sets > 1")
         parts = F.greatest(F.ceil(F.col("_sets") / SETS), F.ceil(F.col("_shingles") / SHINGLES)).cast("int")
-        todo = materialize(todo.join(shared, todo[level] == shared["bucket"]).withColumn("parts", parts)
-                           .drop("_sets", "_shingles"), "paths")
+        whole = (parts == 1) | (F.col("_pairs") >= TOGETHER * F.col("_sets") * F.col("_sets"))
+        todo = materialize(todo.join(shared.select("bucket", parts.alias("parts"), whole.alias("whole")),
+                                     todo[level] == F.col("bucket")), "paths")
         last = level == levels[-1]
-        done = (todo if last else todo.where("parts = 1")).select("row", "run", "bucket", "parts")
+        done = (todo if last else todo.where("whole")).select("row", "run", "bucket", "parts")
         found = done if found is None else found.union(done)
-        todo = todo.where("parts > 1").drop("bucket", "parts")
+        todo = todo.where("NOT whole").drop("bucket", "parts", "whole")
         if last or not todo.limit(1).count():
             break
         if split is None:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import collections
+import random
 
 from pyspark.sql import functions as F
 
-from starloom.llm import mixing, pii, quality
+from starloom.llm import mixing, near_copies, pii, quality
 
 
 def test_account_numbers_end_before_what_follows():
@@ -44,3 +45,24 @@ def test_the_mix_keeps_columns_and_shuffles_its_shards(spark):
     first = [i for shard, i, _ in mixing.mixed_documents(docs.coalesce(1)).select("mix_shard", "doc_id", "text").collect()
              if shard == 0]
     assert first != sorted(first)
+
+
+def test_a_large_group_of_near_copies_has_the_links_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "SETS", 16)
+    r = random.Random(2)
+    base = [f"w{r.randrange(10**6)}" for _ in range(300)]
+    texts = []
+    for i in range(150):
+        # Made-up copies with one to six changed words, some of them too far apart to be linked.
+        words = list(base)
+        for at in r.sample(range(300), r.randrange(1, 7)):
+            words[at] = f"x{i}"
+        texts.append(" ".join(words))
+    texts += [" ".join(f"w{r.randrange(10**6)}" for _ in range(60)) for _ in range(60)]
+    sets = [set(near_copies.shingles(t.encode()).tolist()) for t in texts]
+    links = [sum(a is not b and 5 * len(a & b) >= 4 * len(a | b) for b in sets) for a in sets]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {row.doc_id: row for row in near_copies.join_near_copies(docs).collect()}
+    assert [got[i].n_links for i in range(len(texts))] == links
+    assert {got[i].class_id for i in range(150) if links[i]} == {0}
+    assert sum(row.is_kept for row in got.values()) == 1 + links.count(0) and links.count(0) < 90
