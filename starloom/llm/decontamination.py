@@ -1,14 +1,16 @@
 """Find benchmark items that documents contain, word for word or reworded.
 
-An item's telling words are its rarest third, the answer to whatever it asks.
-A document contains an item if some run of its words, :func:`room` long,
-holds enough of the telling words and enough of all words in the item's
-order.  Every place where so many telling words stand close together is
-tested, so no such run is missed, wherever it begins and whatever surrounds it.
-
-The cosine tells how close the place comes to the item in a latent space: items
-are cut into passages of :data:`WINDOW` words, weighted by TF-IDF and decomposed
-by a randomised singular value decomposition.  It rejects nothing.
+Meaning is compared in a latent space: items are cut into passages of
+:data:`WINDOW` words, weighted by TF-IDF and decomposed by a randomised singular
+value decomposition.  The space proposes every place of a document that comes
+close to a passage, and a document contains an item if a run of its words as
+long as the item comes closer than :data:`ALIKE` and holds enough of the item's
+words, in whatever order they stand.
+
+Copies must not depend on how well the space holds a short item.  So places that
+hold enough of an item's telling words, its rarest third, close together and
+enough of all its words in order are proposed too.  The space rejects them
+unless they hold almost every word in order, :data:`COPIED` of them.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ from starloom.llm.common import map_batches, tree_sum
 WINDOW = 16
 #: Shares of an item's words, in order, and of its telling words that a leak must hold.
 LEAST_COMMON, LEAST_ANSWER = 0.6, 0.6
+#: Share of an item's words, in order, that makes a copy whatever the latent space says.
+COPIED = 0.9
+#: Cosine at which the latent space proposes a place for a passage, and at which it takes a run for the item.
+PROPOSED, ALIKE = 0.5, 0.7
 #: Items are searched in blocks of so many passages, each with a latent space of its own.
 BLOCK = 2048
 RANK = 256
@@ -213,6 +219,11 @@ class Searcher:
         tells = sorted((t, i) for i, it in enumerate(index.items) for t in it.answer)
         self.told = np.array([i for _, i in tells], np.int64)
         self.first = np.searchsorted([t for t, _ in tells], np.arange(len(index.numbers) + 1))
+        self.words = [set(it.terms) for it in index.items]
+        # The most that a term adds to the product with any passage.
+        self.pull = (index.space @ index.passages.T).max(axis=1).clip(0).astype(np.float64)
+        whole = np.array([index.space[it.terms].sum(axis=0) for it in index.items])
+        self.whole = whole / (np.linalg.norm(whole, axis=1, keepdims=True) + 1e-9)
 
     def leaks(self, raw: bytes | None) -> list[tuple[int | None, float, float, float]]:
         """``(item_id, cosine, common share, answer share)`` of each item that the text contains."""
@@ -222,8 +233,47 @@ class Searcher:
             found = self._best_run(i, low, terms[low:high].tolist())
             if found and found > best.get(i, (0.0, 0.0, 0)):
                 best[i] = found
-        return [(self.index.items[i].item_id, self._cosine(i, terms[at:at + self.room[i]]), common, answer)
-                for i, (common, answer, at) in sorted(best.items())]
+        leaks = {}
+        for i, (common, answer, at) in best.items():
+            cosine = self._closest_run(i, terms[at:at + self.room[i]])[0]
+            if common >= COPIED or cosine >= ALIKE:
+                leaks[i] = (cosine, common, answer)
+        for i, low, high in self._alike(terms):
+            item, words = self.index.items[i], self.words[i]
+            if i in best and best[i][0] >= COPIED or not self._holds_enough(words, terms[low:high]):
+                continue
+            cosine, at = self._closest_run(i, terms[low:high])
+            run = terms[low:high][at:at + len(item.terms)]
+            if cosine >= ALIKE and cosine > leaks.get(i, (0.0,))[0] and self._holds_enough(words, run):
+                run = run.tolist()
+                leaks[i] = (cosine, common_subsequence(item.terms, run) / len(item.terms),
+                            len(item.answer.intersection(run)) / len(item.answer))
+        return [(self.index.items[i].item_id, *evidence) for i, evidence in sorted(leaks.items())]
+
+    @staticmethod
+    def _holds_enough(words: set[int], run: np.ndarray) -> bool:
+        return len(words.intersection(run.tolist())) >= LEAST_COMMON * len(words)
+
+    def _alike(self, terms: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(item, start, end)`` around the passages of a text that the latent space finds close to one of an item."""
+        if not len(terms):
+            return
+        ix, width = self.index, min(WINDOW, len(terms))
+        starts = np.array(_starts(len(terms), WINDOW // 2))
+        outside = np.r_[0, np.cumsum(terms < 0)]
+        outside = outside[starts + width] - outside[starts]
+        # What the terms can add at most, and the length that unknown words give at least, rule most passages out.
+        most = np.r_[0, np.cumsum(self.pull[terms])]
+        able = most[starts + width] - most[starts] + 1e-6 >= PROPOSED * ix.unknown * np.sqrt(outside)
+        able &= outside < width
+        starts, outside = starts[able], outside[able]
+        for part in range(0, len(starts), BLOCK):
+            at = starts[part:part + BLOCK]
+            vectors = ix.space[terms[at[:, None] + np.arange(width)]].sum(axis=1)
+            length = np.sqrt((vectors ** 2).sum(axis=1) + outside[part:part + BLOCK] * ix.unknown ** 2 + 1e-9)
+            near, passage = np.nonzero(vectors @ ix.passages.T >= PROPOSED * length[:, None])
+            for i, start in sorted(set(zip(ix.owner[passage].tolist(), at[near].tolist()))):
+                yield i, max(0, start - int(self.room[i])), start + int(self.room[i])
 
     def _places(self, terms: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """``(item, start, end)`` of the places that hold every run with enough telling words of an item."""
@@ -274,15 +324,16 @@ class Searcher:
                     del telling[term]
         return best
 
-    def _cosine(self, i: int, place: np.ndarray) -> float:
-        """The highest cosine between a passage of the place and one of the item."""
-        ix = self.index
-        passages = np.array([np.r_[place[s:s + WINDOW], np.full(max(0, WINDOW - len(place)), -1)]
-                             for s in _starts(len(place), 1)])
-        vectors = ix.space[passages].sum(axis=1)
-        outside = (passages < 0).sum(axis=1) - max(0, WINDOW - len(place))
-        length = np.sqrt((vectors ** 2).sum(axis=1) + outside * ix.unknown ** 2 + 1e-9)
-        return float((vectors @ ix.passages[ix.owner == i].T / length[:, None]).max())
+    def _closest_run(self, i: int, place: np.ndarray) -> tuple[float, int]:
+        """The highest cosine between the item and a run of the place as long as it, and where that run starts."""
+        n = min(len(self.index.items[i].terms), len(place))
+        sums = np.zeros((len(place) + 1, self.index.space.shape[1]))
+        np.cumsum(self.index.space[place], axis=0, out=sums[1:])
+        outside = np.r_[0, np.cumsum(place < 0)]
+        vectors = sums[n:] - sums[:-n]
+        length = np.sqrt((vectors ** 2).sum(axis=1) + (outside[n:] - outside[:-n]) * self.index.unknown ** 2 + 1e-9)
+        cosines = vectors @ self.whole[i] / length
+        return float(cosines.max()), int(cosines.argmax())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -185,6 +185,26 @@ def test_short_items_are_found_at_every_offset_and_however_common(spark):
     assert all(r.common_share == 1 for r in got)
 
 
+def test_the_latent_space_finds_reordered_items_and_rejects_other_places(spark):
+    # Invented items; the texts hold one with its parts in another order, and a copy of another.
+    items = [(i, sentence(800 + i, 32)) for i in range(12)]
+    words = items[4][1].split()
+    moved = " ".join(words[24:] + words[16:24] + words[8:16] + words[:8])
+    rows = [(1, " ".join([sentence(1, 37), moved, sentence(2, 50)]), "en", "a", ""), (2, sentence(3, 90), "en", "a", ""),
+            (3, " ".join([sentence(4, 33), items[5][1], sentence(5, 20)]), "en", "a", "")]
+    docs, benchmark = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(1, 4), (3, 5)}
+
+    texts = docs.selectExpr("cast(text as binary) as _text")
+    index = next(decontamination.build_indexes(texts, benchmark))
+    gapped = " ".join(w if k % 4 else sentence(900 + k, 1) for k, w in enumerate(items[6][1].split())).encode()
+    assert [i for i, *_ in decontamination.Searcher(index).leaks(gapped)] == [6]
+    # A space that likens nothing to anything leaves only the copies.
+    index.space[:], index.passages[:] = 0, 0
+    blind = decontamination.Searcher(index)
+    assert [[i for i, *_ in blind.leaks(t.encode())] for t in (moved, gapped.decode(), items[5][1])] == [[], [], [5]]
+
+
 def test_model_is_normalised_and_beats_word_frequencies(spark, empty):
     import numpy as np
     model = language_model.LogBilinear.start(np.full(language_model.CLASSES, 1 / language_model.CLASSES))
