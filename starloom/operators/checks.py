@@ -14,13 +14,15 @@ def duplicate_keys(df: DataFrame, key: str, ignore: Sequence[str] = ()) -> DataF
     """Keys on more than one row: ``(key, lines, identical)``.
 
     ``identical`` is true when all rows of the key agree on every column but
-    ``ignore`` (NULL equal to NULL, 0.0 equal to -0.0).  Only the rows of
-    repeated keys are compared.
+    ``ignore`` (NULL equal to NULL, 0.0 equal to -0.0).  Rows are compared by
+    128 bits of hashes, so that only these travel with the key.
     """
     cols = [c for c in df.columns if c not in ignore and c != key]
-    repeated = df.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("lines")).where(F.col("lines") > 1)
-    rows = df.join(repeated, F.col(key).eqNullSafe(F.col("_key"))).select(key, "lines", *cols).distinct()
-    return rows.groupBy(key, "lines").agg((F.count("*") == 1).alias("identical"))
+    # A hash passes over NULLs, so each column also says whether it is one.
+    values = [v for c in cols for v in (F.col(c).isNull(), F.col(c))]
+    rows = df.select(key, *[F.xxhash64(F.lit(i), *values).alias(f"_h{i}") for i in range(2)])
+    same = [F.min(f"_h{i}") == F.max(f"_h{i}") for i in range(2)]
+    return rows.groupBy(key).agg(F.count("*").alias("lines"), (same[0] & same[1]).alias("identical")).where("lines > 1")
 
 
 def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
