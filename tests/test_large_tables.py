@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from starloom.operators.checks import duplicate_keys
+from starloom.session import scratch_dir
+from starloom.sources import files
 
 
 def test_repeated_keys_are_compared_without_sending_their_rows(spark):
@@ -11,3 +13,10 @@ def test_repeated_keys_are_compared_without_sending_their_rows(spark):
     found = duplicate_keys(spark.createDataFrame(rows, "id int, x string, y string, z double"), "id")
     assert {tuple(r) for r in found.collect()} == {(1, 2, True), (2, 2, False), (None, 3, True), (4, 2, False)}
     assert "Join" not in found._jdf.queryExecution().toString()
+
+
+def test_delimited_files_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 10)
+    path = files.write_delimited(spark.range(35).coalesce(1), scratch_dir(spark, "bounded-files"))
+    written = spark.read.option("header", True).csv(path)
+    assert len(written.inputFiles()) == 4 and {int(r.id) for r in written.collect()} == set(range(35))
