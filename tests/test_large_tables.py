@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 from starloom.operators.checks import duplicate_keys
 from starloom.session import scratch_dir
 from starloom.sources import files
+from starloom.sources.workbook import read_workbooks, workbook_bytes, write_workbooks
 
 
 def test_repeated_keys_are_compared_without_sending_their_rows(spark):
@@ -20,3 +23,19 @@ def test_delimited_files_hold_a_bounded_number_of_rows(spark, monkeypatch):
     path = files.write_delimited(spark.range(35).coalesce(1), scratch_dir(spark, "bounded-files"))
     written = spark.read.option("header", True).csv(path)
     assert len(written.inputFiles()) == 4 and {int(r.id) for r in written.collect()} == set(range(35))
+
+
+def test_a_workbook_is_compressed_row_by_row():
+    rows = ([float(i % 7)] * 10 for i in range(20_000))
+    tracemalloc.start()
+    blob = workbook_bytes("Data", [f"c{i}" for i in range(10)], rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * len(blob) + 1_000_000
+
+
+def test_full_workbooks_are_followed_by_others(spark):
+    path = scratch_dir(spark, "workbooks")
+    sizes = [r.rows for r in write_workbooks(spark.range(25).coalesce(1), path, "Data", max_rows=10).collect()]
+    assert sizes == [10, 10, 5]
+    assert sorted(r.id for r in read_workbooks(spark, path, "Data", ["id"]).collect()) == list(range(25))
