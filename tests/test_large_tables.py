@@ -5,6 +5,7 @@ from __future__ import annotations
 import tracemalloc
 
 from starloom.operators.checks import duplicate_keys
+from starloom.plans.pipeline import prepare_sources, read_extract_positional, read_sources
 from starloom.session import scratch_dir
 from starloom.sources import files
 from starloom.sources.workbook import read_workbooks, workbook_bytes, write_workbooks
@@ -39,3 +40,10 @@ def test_full_workbooks_are_followed_by_others(spark):
     sizes = [r.rows for r in write_workbooks(spark.range(25).coalesce(1), path, "Data", max_rows=10).collect()]
     assert sizes == [10, 10, 5]
     assert sorted(r.id for r in read_workbooks(spark, path, "Data", ["id"]).collect()) == list(range(25))
+
+
+def test_staging_parses_the_workbooks_once(spark, sf_dir):
+    path = scratch_dir(spark, "sources")
+    prepare_sources(spark, read_extract_positional(spark, sf_dir), path)
+    items = read_sources(spark, path)["order_items"][0]
+    assert items.count() and "MapInPandas" not in items._jdf.queryExecution().toString()
