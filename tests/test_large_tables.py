@@ -8,7 +8,7 @@ from starloom.operators.checks import duplicate_keys
 from starloom.plans.pipeline import prepare_sources, read_extract_positional, read_sources
 from starloom.session import scratch_dir
 from starloom.sources import files
-from starloom.sources.workbook import read_workbooks, workbook_bytes, write_workbooks
+from starloom.sources.workbook import read_workbooks, save_workbook, workbook_bytes, write_workbooks
 
 
 def test_repeated_keys_are_compared_without_sending_their_rows(spark):
@@ -35,6 +35,16 @@ def test_a_workbook_is_compressed_row_by_row():
     assert peak < 3 * len(blob) + 1_000_000
 
 
+def test_a_workbook_is_written_without_being_held(tmp_path):
+    path = tmp_path / "large.xlsx"
+    tracemalloc.start()
+    with open(path, "wb") as book:
+        save_workbook(book, "Data", ["a", "b"], ([i / 3, i / 7] for i in range(60_000)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 600_000 < path.stat().st_size
+
+
 def test_full_workbooks_are_followed_by_others(spark):
     path = scratch_dir(spark, "workbooks")
     sizes = [r.rows for r in write_workbooks(spark.range(25).coalesce(1), path, "Data", max_rows=10).collect()]
