@@ -8,7 +8,7 @@ from starloom.operators.checks import duplicate_keys
 from starloom.plans.pipeline import prepare_sources, read_extract_positional, read_sources
 from starloom.session import scratch_dir
 from starloom.sources import files
-from starloom.sources.workbook import read_workbooks, save_workbook, workbook_bytes, write_workbooks
+from starloom.sources.workbook import iter_sheet_rows, read_workbooks, save_workbook, workbook_bytes, write_workbooks
 
 
 def test_repeated_keys_are_compared_without_sending_their_rows(spark):
@@ -45,6 +45,17 @@ def test_a_workbook_is_written_without_being_held(tmp_path):
     assert peak < 600_000 < path.stat().st_size
 
 
+def test_a_sheet_is_read_without_being_held(tmp_path):
+    path = tmp_path / "large.xlsx"
+    path.write_bytes(workbook_bytes("Data", ["a", "b"], ([i / 3, i / 7] for i in range(60_000))))
+    tracemalloc.start()
+    with open(path, "rb") as book:
+        rows = sum(1 for _ in iter_sheet_rows(book, "Data"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 60_001 and peak < 1_500_000
+
+
 def test_full_workbooks_are_followed_by_others(spark):
     path = scratch_dir(spark, "workbooks")
     sizes = [r.rows for r in write_workbooks(spark.range(25).coalesce(1), path, "Data", max_rows=10).collect()]
@@ -56,4 +67,4 @@ def test_staging_parses_the_workbooks_once(spark, sf_dir):
     path = scratch_dir(spark, "sources")
     prepare_sources(spark, read_extract_positional(spark, sf_dir), path)
     items = read_sources(spark, path)["order_items"][0]
-    assert items.count() and "MapInPandas" not in items._jdf.queryExecution().toString()
+    assert items.count() and "MapIn" not in items._jdf.queryExecution().toString()
