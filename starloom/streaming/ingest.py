@@ -30,7 +30,12 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def start_extract_ingest(spark: SparkSession, source_dir: str, target: str, quarantine: str, checkpoint: str,
-                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                         files_per_batch: int = 1000, available_now: bool = True) -> StreamingQuery:
+    """Start ingesting extract files under ``source_dir`` into ``target``.
+
+    Every micro-batch looks up all ids ingested before, so files that arrived
+    together are taken together.
+    """
     lines = spark.readStream.schema(EXTRACT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:

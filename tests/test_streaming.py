@@ -79,6 +79,15 @@ def test_extract_ingest_restart_keeps_each_line_once(spark, sf_dir):
     assert spark.read.parquet(quarantine).count() == 1
 
 
+def test_files_that_arrived_together_are_ingested_together(spark, sf_dir):
+    base = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    line = spark.read.parquet(f"{sf_dir}/order_lines.parquet").select(*EXTRACT_SCHEMA.names).limit(1)
+    for i, row in enumerate([7, 3, 5]):
+        line.withColumn("src_row", F.lit(row).cast("long")).coalesce(1).write.parquet(f"{base}/src/p{i}")
+    start_extract_ingest(spark, f"{base}/src/*", f"{base}/t", f"{base}/q", f"{base}/ckpt").awaitTermination()
+    assert [r.src_row for r in ingested(spark, f"{base}/t").collect()] == [3]
+
+
 def test_nightly_refresh_resumes_without_redoing_stages(spark, sf_dir):
     from starloom.plans.pipeline import NIGHTLY_STAGES, nightly_refresh
     run_dir = tempfile.mkdtemp(prefix="nightly-", dir="/tmp")
