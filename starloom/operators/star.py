@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,3 +48,29 @@ def subtotals_of_cells(cells: DataFrame, by: Sequence[str], distinct: str) -> Da
     return cells.cube(*by).agg(named.alias("grouped_by"), *sums, F.hll_sketch_estimate(
         F.hll_union_agg("_distinct")).alias(distinct)).select(
         "grouped_by", *by, distinct, *[c for c in cells.columns if c not in (*by, "_distinct")])
+
+
+def subtotals_with_distinct(rows: DataFrame, by: Sequence[str], sums: Sequence[str], distinct: str,
+                            out: str) -> DataFrame:
+    """Every subtotal over ``by``: the sums of ``sums``, and as ``out`` the exact number of different ``distinct``.
+
+    ``rows`` is read twice.  The combinations that one value of ``distinct``
+    occurs in are listed once and counted for each subtotal, so the
+    aggregation holds one entry per subtotal and not one per value.
+    """
+    by = list(by)
+    cells = rows.groupBy(*by).agg(*[F.sum(c).alias(c) for c in sums])
+    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
+    totals = cells.cube(*by).agg(named.alias("grouped_by"), *[F.sum(c).alias(c) for c in sums])
+    kept = [set(chosen) for n in range(len(by) + 1) for chosen in combinations(by, n)]
+
+    def reduced(chosen: set[str]) -> Column:
+        name = F.lit(",".join(c for c in by if c in chosen)).alias("grouped_by")
+        return F.array_distinct(F.transform("_cells", lambda cell: F.struct(name, *[
+            (cell[c] if c in chosen else F.lit(None).cast(rows.schema[c].dataType)).alias(c) for c in by])))
+
+    listed = rows.where(F.col(distinct).isNotNull()).groupBy(distinct).agg(F.collect_set(F.struct(*by)).alias("_cells"))
+    counted = (listed.select(F.explode(F.flatten(F.array(*map(reduced, kept)))).alias("_s")).select("_s.*")
+               .groupBy("grouped_by", *by).agg(F.count("*").alias(out)))
+    return totals.unionByName(counted, allowMissingColumns=True).groupBy("grouped_by", *by).agg(
+        F.coalesce(F.sum(out), F.lit(0)).alias(out), *[F.sum(c).alias(c) for c in sums])

@@ -10,7 +10,7 @@ from starloom.operators import facts as fx
 from starloom.operators.completions import COMPLETE, CREATE
 from starloom.operators.rates import backed_off_rate
 from starloom.operators.relational import first_per_key
-from starloom.operators.star import store_cells, subtotals_of_cells
+from starloom.operators.star import store_cells, subtotals_of_cells, subtotals_with_distinct
 from starloom.plans.analytics import DISTINCT_LINES_SQL, ORDER_TIME
 from starloom.plans.warehouse import APPLY_COMPLETION_FEED_SQL, stored_warehouse, updated_warehouse
 from starloom.session import materialize, scratch_dir
@@ -38,10 +38,8 @@ def build_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = cube_lines(stored_warehouse(spark, tables_dir)).groupBy(*CUBE_COLUMNS, "order_id").agg(
         F.count("*").alias("lines"), F.sum("order_item_quantity").alias("quantity"),
         F.sum("order_item_total").alias("sales"), F.sum("order_profit_per_order").alias("profit"))
-    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_COLUMNS])
-    cube = orders.cube(*CUBE_COLUMNS).agg(
-        named.alias("grouped_by"), F.count_distinct("order_id").alias("orders"),
-        *[F.sum(m).alias(m) for m in ("lines", "quantity", "sales", "profit")])
+    cube = subtotals_with_distinct(materialize(orders, "order-cells"), CUBE_COLUMNS,
+                                   ["lines", "quantity", "sales", "profit"], "order_id", "orders")
     return cube.select("grouped_by", *CUBE_COLUMNS, "orders", "lines", "quantity", "sales", "profit")
 
 

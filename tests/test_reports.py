@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.rates import backed_off_rate
+from starloom.operators.star import subtotals_with_distinct
 from starloom.plans import analytics, profiling, reporting
 from starloom.plans.profiling import profile_tables
 from starloom.session import scratch_dir
@@ -106,3 +107,13 @@ def test_cells_give_the_customers_of_every_subtotal(spark, sf_dir, duck):
             QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY src_row) = 1) WHERE {where}""").fetchone()
         assert got[grouped_by].lines == lines
         assert abs(got[grouped_by].customers_estimate - customers) <= max(1, 0.02 * customers)
+
+
+def test_distinct_subtotals_are_aggregated_without_their_values(spark):
+    rows = spark.createDataFrame([(1, "a", "x", 1), (1, "a", "y", 2), (1, None, "x", 4), (2, "a", "x", 8), (None, "b", "x", 16)],
+                                 "id int, p string, q string, n long")
+    found = subtotals_with_distinct(rows, ["p", "q"], ["n"], "id", "ids").select("grouped_by", "p", "q", "ids", "n")
+    assert {tuple(r) for r in found.collect()} == {
+        ("", None, None, 2, 31), ("p", "a", None, 2, 11), ("p", None, None, 1, 4), ("p", "b", None, 0, 16),
+        ("q", None, "x", 2, 29), ("q", None, "y", 1, 2), ("p,q", "a", "x", 2, 9), ("p,q", "a", "y", 1, 2),
+        ("p,q", None, "x", 1, 4), ("p,q", "b", "x", 0, 16)}
