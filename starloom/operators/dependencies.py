@@ -11,7 +11,8 @@ columns, so most of the work is to rule pairs out before any row moves:
 For the pairs left, the rows of a value of A must meet.  Values that stand on
 one row cannot be violated and stay where they are if they are the rule in
 their column.  Values with very many rows are reduced to pair counts first,
-so none of them fills a task.  All others travel in blocks of column hashes.
+so none of them fills a task.  All others travel in blocks of column hashes,
+where rows of a part that are equal in the columns in question travel once.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ HEAVY_ROWS, HEAVY_SHARE = 50_000, 1e-5
 #: If no more than so many values of a column repeat, only their rows travel.
 LISTED = 20_000
 
+#: Odd factors that mix the hashes of a row into one; a table has no more columns than a workbook.
+MIXERS = np.random.default_rng(0).integers(0, 2**63, 16_384, np.uint64) * np.uint64(2) + np.uint64(1)
+
 Pairs = dict[int, list[int]]
 
 
@@ -62,15 +66,43 @@ def _numbered(ids: np.ndarray) -> tuple[np.ndarray, int]:
     return codes.astype(np.int64), len(values)
 
 
-def kept_rows(a: np.ndarray, b: np.ndarray, values_of_b: int) -> int:
-    """The sum, over the values of ``a``, of the rows with its commonest ``b``; both are numbered from 0."""
-    pairs = np.sort(a * values_of_b + b)
+def _pair_counts(pairs: np.ndarray, possible: int, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``pairs`` in ascending order, all below ``possible``, and the rows of each."""
+    if possible <= 4 * len(pairs):
+        rows = np.bincount(pairs, times, possible)
+        found = np.flatnonzero(rows)
+        return found, rows[found].astype(np.int64)
+    if times is None:
+        pairs = np.sort(pairs)
+    else:
+        order = np.argsort(pairs)
+        pairs, times = pairs[order], times[order]
     start = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]])
-    rows = np.diff(np.r_[start, len(pairs)])
-    owner = pairs[start] // values_of_b
+    return pairs[start], np.diff(np.r_[start, len(pairs)]) if times is None else np.add.reduceat(times, start)
+
+
+def kept_rows(a: np.ndarray, b: np.ndarray, values_of_b: int, times: np.ndarray | None = None) -> int:
+    """The sum, over the values of ``a``, of the rows with its commonest ``b``; both are numbered from 0.
+
+    Every position stands for as many rows as ``times`` says, else for one.
+    """
+    pairs, possible = a * values_of_b + b, (int(a.max()) + 1) * values_of_b
+    if possible <= len(pairs):
+        return int(np.bincount(pairs, times, possible).reshape(-1, values_of_b).max(axis=1).sum())
+    pairs, rows = _pair_counts(pairs, possible, times)
+    owner = pairs // values_of_b
     return int(np.maximum.reduceat(rows, np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])).sum())
 
 
+def _distinct_rows(block: np.ndarray) -> np.ndarray:
+    """The distinct columns of a matrix of hashes, with their numbers as one more line."""
+    mixed = MIXERS[:len(block)] @ block.view(np.uint64)
+    codes, values = pd.factorize(mixed)
+    first = np.empty(len(values), np.int64)
+    first[codes[::-1]] = np.arange(len(codes))[::-1]
+    return np.vstack([block[:, first], np.bincount(codes, minlength=len(values))])
+
+
 def distinct_bounds(df: DataFrame, columns: Sequence[str], at_most: int | None = None) -> dict[str, int]:
     """At least as many as each column has distinct values, NULL included, without a shuffle.
 
@@ -92,14 +124,22 @@ def distinct_bounds(df: DataFrame, columns: Sequence[str], at_most: int | None =
     return {c: found.get(i, 0) for i, c in enumerate(columns)}
 
 
-def _violations_by_part(ids: DataFrame, pairs: Pairs) -> dict[tuple[int, int], int]:
-    """Violating rows of each pair inside parts of the table, added up."""
+def _violations_by_part(ids: DataFrame, pairs: Pairs, threshold: float) -> dict[tuple[int, int], int]:
+    """Violating rows of each pair inside parts of the table, added up.
+
+    The first part of a task is counted for every pair.  A pair that has broken
+    twice the share of the task's rows that ``threshold`` allows is as good as
+    ruled out; it rests until later rows have made up for it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = {(a, b): 0 for a, bs in pairs.items() for b in bs}
+        seen = 0
         for part in _parts(batches, PART):
-            codes = [_numbered(column) for column in part]
-            for a, b in total:
+            counted = [pair for pair, n in total.items() if n <= 2 * (1 - threshold) * seen]
+            seen += part.shape[1]
+            codes = {c: _numbered(part[c]) for c in {c for pair in counted for c in pair}}
+            for a, b in counted:
                 total[a, b] += part.shape[1] - kept_rows(codes[a][0], *codes[b])
         yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in total], pa.int32()),
                                           "b": pa.array([b for _, b in total], pa.int32()),
@@ -129,18 +169,25 @@ def _values(counts: DataFrame, wanted: Column) -> dict[int, np.ndarray]:
 def _kept_of_heavy(ids: DataFrame, pairs: Pairs, heavy: dict[int, np.ndarray]) -> DataFrame:
     """``(a, b, kept)`` over the rows of heavy values, from counts of value pairs."""
 
+    needed = sorted({c for a in pairs.keys() & heavy.keys() for c in [a, *pairs[a]]})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches, PART):
+            codes = {c: pd.factorize(part[c]) for c in needed}
+            found = []
             for a in pairs.keys() & heavy.keys():
-                rows = np.isin(part[a], heavy[a])
+                rows = np.isin(codes[a][1], heavy[a])[codes[a][0]]
                 if not rows.any():
                     continue
                 for b in pairs[a]:
-                    counted = pd.DataFrame({"va": part[a][rows], "vb": part[b][rows]}).value_counts().reset_index()
-                    yield pa.RecordBatch.from_pydict({
-                        "a": pa.array([a] * len(counted), pa.int32()), "b": pa.array([b] * len(counted), pa.int32()),
-                        "va": counted["va"].to_numpy(), "vb": counted["vb"].to_numpy(),
-                        "n": counted["count"].to_numpy().astype(np.int64)})
+                    width = len(codes[b][1])
+                    both, n = _pair_counts(codes[a][0][rows] * width + codes[b][0][rows], len(codes[a][1]) * width)
+                    found.append((np.full(len(n), a), np.full(len(n), b), codes[a][1][both // width],
+                                  codes[b][1][both % width], n))
+            if found:
+                a, b, va, vb, n = (np.concatenate(column) for column in zip(*found))
+                yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int32()), "b": pa.array(b, pa.int32()),
+                                                  "va": va, "vb": vb, "n": n})
 
     counted = ids.mapInArrow(run, "a int, b int, va bigint, vb bigint, n bigint")
     return (counted.groupBy("a", "b", "va", "vb").agg(F.sum("n").alias("n"))
@@ -158,11 +205,13 @@ def _kept_of_others(ids: DataFrame, pairs: Pairs, heavy: dict[int, np.ndarray],
                 mine = np.isin(part[a], listed[a]) if a in listed else np.ones(part.shape[1], bool)
                 if a in heavy:
                     mine &= ~np.isin(part[a], heavy[a])
-                block = part[[a, *bs]][:, mine]
+                if not mine.any():
+                    continue
+                block = _distinct_rows(part[[a, *bs]][:, mine])
                 bucket = block[0].view(np.uint64) % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
                 found, start = np.unique(bucket[order], return_index=True)
-                pieces = np.split(block[:, order], start[1:], axis=1) if len(found) else []
+                pieces = np.split(block[:, order], start[1:], axis=1)
                 yield pa.RecordBatch.from_pydict({
                     "a": pa.array([a] * len(found), pa.int32()), "bucket": found.astype(np.int64),
                     "block": pa.array([np.ascontiguousarray(p).tobytes() for p in pieces], pa.binary())})
@@ -170,11 +219,11 @@ def _kept_of_others(ids: DataFrame, pairs: Pairs, heavy: dict[int, np.ndarray],
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(a: int, blocks: list[bytes]) -> pa.RecordBatch:
             bs = pairs[a]
-            whole = np.concatenate([np.frombuffer(x, np.int64).reshape(1 + len(bs), -1) for x in blocks], axis=1)
+            whole = np.concatenate([np.frombuffer(x, np.int64).reshape(2 + len(bs), -1) for x in blocks], axis=1)
             owner = _numbered(whole[0])[0]
             return pa.RecordBatch.from_pydict({
                 "a": pa.array([a] * len(bs), pa.int32()), "b": pa.array(bs, pa.int32()),
-                "kept": pa.array([kept_rows(owner, *_numbered(column)) for column in whole[1:]], pa.int64())})
+                "kept": pa.array([kept_rows(owner, *_numbered(column), whole[-1]) for column in whole[1:-1]], pa.int64())})
 
         key, blocks = None, []
         for b in batches:
@@ -207,7 +256,7 @@ def functional_dependencies(df: DataFrame, columns: Sequence[str] | None = None,
     if len(cols) < 2 or not rows:
         found = {}
     elif rows <= PART:
-        found = _violations_by_part(ids.coalesce(1), everything)
+        found = _violations_by_part(ids.coalesce(1), everything, threshold)
     else:
         found = _dependencies_of_many_rows(materialize(ids, "profile-ids"), rows, threshold)
     strong = [(cols[a], cols[b], 1.0 - n / rows, n) for (a, b), n in found.items() if rows - n >= threshold * rows]
@@ -219,7 +268,7 @@ def _dependencies_of_many_rows(ids: DataFrame, rows: int, threshold: float) -> d
     each = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).alias("v")) for i, c in enumerate(ids.columns)]))
     counts = materialize(ids.select(each.alias("p")).groupBy("p.i", "p.v").agg(F.count("*").alias("n")), "value-counts")
     pairs = _possible(counts, len(ids.columns), rows, threshold)
-    at_least = _violations_by_part(ids, pairs)
+    at_least = _violations_by_part(ids, pairs, threshold)
     pairs = {a: [b for b in bs if rows - at_least[a, b] >= threshold * rows] for a, bs in pairs.items()}
     pairs = {a: bs for a, bs in pairs.items() if bs}
     if not pairs:

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import tracemalloc
 
+import numpy as np
+import pandas as pd
+
 from starloom.operators.checks import duplicate_keys
+from starloom.operators.dependencies import _distinct_rows, kept_rows
 from starloom.plans.pipeline import prepare_sources, read_extract_positional, read_sources
 from starloom.session import scratch_dir
 from starloom.sources import files
@@ -68,3 +72,14 @@ def test_staging_parses_the_workbooks_once(spark, sf_dir):
     prepare_sources(spark, read_extract_positional(spark, sf_dir), path)
     items = read_sources(spark, path)["order_items"][0]
     assert items.count() and "MapIn" not in items._jdf.queryExecution().toString()
+
+
+def test_rows_that_are_equal_in_some_columns_travel_once():
+    block = np.array([[7, 7, -3, 7], [1, 1, 2, 5]])
+    assert _distinct_rows(block).T.tolist() == [[7, 1, 2], [-3, 2, 1], [7, 5, 1]]
+    rng = np.random.default_rng(5)
+    for values in (4, 3000):
+        a, b, times = rng.integers(0, values, 5000), rng.integers(0, values, 5000), rng.integers(1, 4, 5000)
+        expected = kept_rows(np.repeat(a, times), np.repeat(b, times), values)
+        commonest = pd.DataFrame({"a": np.repeat(a, times), "b": np.repeat(b, times)}).value_counts().groupby("a").max()
+        assert kept_rows(a, b, values, times) == expected == commonest.sum()
