@@ -9,7 +9,8 @@ import pandas as pd
 
 from starloom.operators.checks import duplicate_keys
 from starloom.operators.dependencies import _distinct_rows, kept_rows
-from starloom.plans.pipeline import prepare_sources, read_extract_positional, read_sources
+from starloom.plans import pipeline
+from starloom.plans.pipeline import prepare_sources, read_extract_positional, read_sources, stage_sources
 from starloom.session import scratch_dir
 from starloom.sources import files
 from starloom.sources.workbook import iter_sheet_rows, read_workbooks, save_workbook, workbook_bytes, write_workbooks
@@ -83,3 +84,12 @@ def test_rows_that_are_equal_in_some_columns_travel_once():
         expected = kept_rows(np.repeat(a, times), np.repeat(b, times), values)
         commonest = pd.DataFrame({"a": np.repeat(a, times), "b": np.repeat(b, times)}).value_counts().groupby("a").max()
         assert kept_rows(a, b, values, times) == expected == commonest.sum()
+
+
+def test_staging_checks_every_row_once(spark, sf_dir, monkeypatch):
+    path, checked = scratch_dir(spark, "sources"), []
+    prepare_sources(spark, read_extract_positional(spark, sf_dir), path)
+    store = pipeline.materialize
+    monkeypatch.setattr(pipeline, "materialize", lambda df, name: checked.append(name) or store(df, name))
+    staged = stage_sources(spark, path, scratch_dir(spark, "staging"))
+    assert staged.count() == 9 and set(pipeline.STAGING_TYPES) <= set(checked)
