@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import tracemalloc
+import zipfile
 
 import numpy as np
 import pandas as pd
@@ -12,7 +14,7 @@ from starloom.operators.dependencies import _distinct_rows, kept_rows
 from starloom.plans import pipeline
 from starloom.plans.pipeline import prepare_sources, read_extract_positional, read_sources, stage_sources
 from starloom.session import scratch_dir
-from starloom.sources import files
+from starloom.sources import files, workbook
 from starloom.sources.workbook import iter_sheet_rows, read_workbooks, save_workbook, workbook_bytes, write_workbooks
 
 
@@ -86,6 +88,29 @@ def test_rows_that_are_equal_in_some_columns_travel_once():
         assert kept_rows(a, b, values, times) == expected == commonest.sum()
 
 
+def test_only_rows_with_other_than_numbers_are_parsed(monkeypatch):
+    blob = workbook.workbook_bytes("Data", ["a", "b", "c"], ([i, None if i % 3 else i / 7, -i] for i in range(900)))
+    changed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(blob)) as old, zipfile.ZipFile(changed, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name).replace(b'<c r="A500"><v>498</v></c>',
+                                                      b'<c r="A500" t="inlineStr"><is><t>see note</t></is></c>'))
+    parsed, parser = [], workbook._row_parser
+
+    def watched(*args):
+        feed = parser(*args)
+        return lambda *piece: [parsed.append(row) or row for row in feed(*piece)]
+
+    expected = [(cells.get(0), cells.get(1), None, n) for n, cells in workbook.iter_sheet_rows(changed, "Data")][1:]
+    monkeypatch.setattr(workbook, "_row_parser", watched)
+    monkeypatch.setattr(workbook, "BEGINNING", 300)
+    monkeypatch.setattr(workbook, "PIECE", 2000)
+    blocks = list(workbook._sheet_columns(changed, "Data", ["a", "b", "none"], as_text=True))
+    rows = [row for block in blocks for row in zip(*(c.to_pylist() for c in block))]
+    assert rows[498][0] == "see note" and len(parsed) < 60
+    assert [(a if a == "see note" else float(a), b and float(b), c, n) for a, b, c, n in rows] == expected
+
+
 def test_staging_checks_every_row_once(spark, sf_dir, monkeypatch):
     path, checked = scratch_dir(spark, "sources"), []
     prepare_sources(spark, read_extract_positional(spark, sf_dir), path)
