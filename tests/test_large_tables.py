@@ -11,6 +11,7 @@ import pandas as pd
 
 from starloom.operators.checks import duplicate_keys
 from starloom.operators.dependencies import _distinct_rows, kept_rows
+from starloom.operators.entities import orders, stored_first_lines
 from starloom.plans import pipeline
 from starloom.plans.pipeline import prepare_sources, read_extract_positional, read_sources, stage_sources
 from starloom.session import scratch_dir
@@ -111,6 +112,13 @@ def test_only_rows_with_other_than_numbers_are_parsed(monkeypatch):
     assert [(a if a == "see note" else float(a), b and float(b), c, n) for a, b, c, n in rows] == expected
 
 
+def test_first_lines_are_found_once_for_all_entities(spark, sf_dir):
+    lines = read_extract_positional(spark, sf_dir)
+    shared = orders(lines, stored_first_lines(lines))
+    assert "Window" not in shared._jdf.queryExecution().toString()
+    assert sorted(map(str, shared.collect())) == sorted(map(str, orders(lines).collect()))
+
+
 def test_staging_checks_every_row_once(spark, sf_dir, monkeypatch):
     path, checked = scratch_dir(spark, "sources"), []
     prepare_sources(spark, read_extract_positional(spark, sf_dir), path)
